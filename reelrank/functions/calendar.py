@@ -50,9 +50,17 @@ def epoch_day(epoch_s: Column | str, tz: str = "UTC") -> Column:
 
 
 def weekday_name(day: Column | str) -> Column:
-    """Full English weekday name of a date, capitalised (``Saturday``)."""
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(_col(day)))
+    """Full English weekday name of a date, capitalised (``Saturday``); null for null.
+
+    A CASE over ``dayofweek`` rather than an array lookup: indexing a literal
+    array with a null index returns its last element in generated code, which
+    would name every null day a Saturday.
+    """
+    dow = F.dayofweek(_col(day))
+    expr = F.when(dow == F.lit(1), F.lit(WEEKDAY_NAMES[0]))
+    for i, name in enumerate(WEEKDAY_NAMES[1:], start=2):
+        expr = expr.when(dow == F.lit(i), F.lit(name))
+    return expr
 
 
 def local_time_text(epoch_s: Column | str, tz: str = "UTC") -> Column:

@@ -15,10 +15,10 @@ DECAY_FUNCTION = "decay_score"
 _WEEKDAY_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {WEEKDAY_FUNCTION}(epoch_s BIGINT, tz STRING DEFAULT 'UTC')
 RETURNS STRING
-RETURN element_at(
-    array('Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'),
-    dayofweek(CAST(convert_timezone('UTC', tz,
-        timestampadd(SECOND, epoch_s, TIMESTAMP_NTZ'1970-01-01 00:00:00')) AS DATE)))
+RETURN CASE dayofweek(CAST(convert_timezone('UTC', tz,
+        timestampadd(SECOND, epoch_s, TIMESTAMP_NTZ'1970-01-01 00:00:00')) AS DATE))
+    WHEN 1 THEN 'Sunday' WHEN 2 THEN 'Monday' WHEN 3 THEN 'Tuesday' WHEN 4 THEN 'Wednesday'
+    WHEN 5 THEN 'Thursday' WHEN 6 THEN 'Friday' WHEN 7 THEN 'Saturday' END
 """
 
 _DECAY_SQL = f"""
