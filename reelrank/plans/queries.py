@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import approx, cleaning, enrich, feed, profile, recall, tags
+from reelrank.plans import jobs, sql_rules
 from reelrank.sources.tables import load_tables
+from reelrank.sources.workspace import shared_folder
 
 
 def _enriched(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -219,3 +221,43 @@ def gated_top_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rules 1 and 2 over the history plus the feed's deduplicated events."""
     e = _combined_enriched(spark, folder)
     return recall.quality_gated_top(recall.weekly_top_rated(e), e)
+
+
+def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table written partitioned by day to its stage and read back."""
+    return jobs.stage_enriched(_enriched(spark, folder), shared_folder(spark, "stage_roundtrip", "enriched"))
+
+
+def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules 1 and 2 as SQL text over named views."""
+    t = load_tables(spark, folder)
+    return sql_rules.gated_top_from_sql(spark, t.ratings, t.movies)
+
+
+def sql_fn_decay_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 3 as SQL text calling the registered decay-score function."""
+    t = load_tables(spark, folder)
+    return sql_rules.hourly_hot_from_sql(spark, t.ratings, t.movies)
+
+
+def sql_fn_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with its UTC weekday from the registered SQL function."""
+    return sql_rules.weekday_from_sql(spark, load_tables(spark, folder).ratings)
+
+
+def recall_lists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The recall script end to end; returns the gated list, writes all three lists."""
+    return jobs.recall_lists_job(
+        spark, f"{folder}/ratings.parquet", f"{folder}/movies.parquet", shared_folder(spark, "recall_lists_job")
+    )
+
+
+def ratings_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiling script end to end; returns the genre distribution."""
+    return jobs.ratings_profile_job(
+        spark,
+        f"{folder}/ratings.parquet",
+        f"{folder}/movies.parquet",
+        f"{folder}/tags.parquet",
+        shared_folder(spark, "ratings_profile_job"),
+    )

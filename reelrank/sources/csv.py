@@ -4,6 +4,10 @@ The dialect: UTF-8, a header line, comma separated; a field holding a comma,
 a double quote, a line break or leading/trailing space is quoted with inner
 quotes doubled; null is an empty unquoted field and the empty string is ``""``.
 
+Spark's reader turns both an empty unquoted field and ``""`` into null when
+``nullValue`` is empty, so quoted empty fields are read as a NUL sentinel
+and mapped back to the empty string; only an empty unquoted field is null.
+
 Reads are strict: the schema is checked against the header
 (``enforceSchema=False``) and a malformed line fails the read
 (``mode=FAILFAST``) rather than yielding nulls or shifted values.
@@ -12,6 +16,7 @@ Reads are strict: the schema is checked against the header
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank import schemas
@@ -24,12 +29,14 @@ _DIALECT = {
     "encoding": "UTF-8",
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
 }
 
+# Stands for a quoted empty field while reading; no text field holds a lone NUL.
+_EMPTY_SENTINEL = "\u0000"
+
 
 def _file_schema(header: tuple[str, ...], schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(h, f.dataType) for h, f in zip(header, schema.fields)])
@@ -41,10 +48,17 @@ def read_csv(spark: SparkSession, path: str, header: tuple[str, ...], schema: T.
         spark.read.options(**_DIALECT)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_SENTINEL)
         .schema(_file_schema(header, schema))
         .csv(path)
     )
-    return df.toDF(*schema.fieldNames())
+    cols = []
+    for name, field in zip(df.columns, schema.fields):
+        c = F.col(f"`{name}`")
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(cols)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -72,6 +86,7 @@ def write_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
     (
         out.write.mode("overwrite")
         .options(**_DIALECT)
+        .option("emptyValue", '""')
         .option("quoteAll", "false")
         .option("lineSep", "\n")
         .csv(path)
