@@ -21,9 +21,9 @@ def earliest_deliveries(feed: DataFrame) -> DataFrame:
     A hash aggregation keeps the minimum of a struct led by ``received_at``;
     deliveries tied on it are exact copies, so any of them is the same row.
     """
-    payload = [c for c in EVENT_COLUMNS if c != "event_id"]
-    first = feed.groupBy("event_id").agg(F.min(F.struct("received_at", *[c for c in payload if c != "received_at"])).alias("d"))
-    return first.select("event_id", *[F.col(f"d.{c}").alias(c) for c in payload])
+    payload = ("received_at", "user_id", "item_id", "rating", "epoch_s")
+    first = feed.groupBy("event_id").agg(F.min(F.struct(*payload)).alias("d"))
+    return first.select("event_id", *[F.col(f"d.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
 
 
 def combined_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
