@@ -20,10 +20,23 @@ from pyspark.sql import functions as F
 CATALOGUE_BROADCAST_MAX_ROWS = 250_000
 
 _checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_checked_files: dict[tuple[tuple[str, ...], int], bool] = {}
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counted once per DataFrame."""
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows. A DataFrame read from files is
+    counted once per set of input files and bound, so every query of a session
+    over the same catalogue files shares one count; other DataFrames are
+    counted once per object.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    if files:
+        key = (files, max_rows)
+        if key not in _checked_files:
+            _checked_files[key] = df.limit(max_rows + 1).count() <= max_rows
+        return _checked_files[key]
     if df not in _checked:
         _checked[df] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[df]

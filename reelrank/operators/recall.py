@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import decay_score, genre_labels, hour_start, label_count
 from reelrank.functions.scores import DEFAULT_GRAVITY, bad_share_pct
 from reelrank.operators.ranking import score_order, sort_by_score, top_k, top_k_per_group
+from reelrank.sources.workspace import shared_root
 
 WEEK_DAYS = 7
 WEEKLY_K = 500
@@ -134,6 +135,40 @@ def gate_flags(
     )
 
 
+def weekly_top_with_gate(
+    enriched: DataFrame,
+    n_days: int = WEEK_DAYS,
+    k: int = WEEKLY_K,
+    bad_at_most: float = BAD_AT_MOST,
+    max_bad_pct: float = MAX_BAD_PCT,
+) -> DataFrame:
+    """Rule 1's list with Rule 2's ``passes`` flag, from one scan of the history.
+
+    One aggregation per movie holds both the weekly sum (over rows on an
+    active day, marked by a join with the broadcast day list) and the
+    all-time gate counts, so the history is read once for both rules. The
+    aggregation is keyed by movie, which the catalogue bounds, and partial
+    aggregation absorbs hot movies. Equal to ``gate_flags(weekly_top_rated(e), e)``.
+    """
+    days = latest_active_days(enriched, n_days).withColumn("_active", F.lit(True))
+    rows = _labelled(enriched).join(F.broadcast(days), "day", "left")
+    active = F.col("_active").isNotNull()
+    per_item = rows.groupBy("item_id").agg(
+        F.sum(F.when(active, F.col("rating") * label_count("genres"))).alias("week_rating"),
+        F.count(F.when(active, F.lit(1))).alias("_week_rows"),
+        *gate_counts(rows, bad_at_most),
+    )
+    listed = top_k(per_item.where(F.col("_week_rows") > 0), "week_rating", k)
+    return listed.select(
+        "item_id", "week_rating", F.coalesce(passes_gate(max_bad_pct=max_bad_pct), F.lit(False)).alias("passes")
+    )
+
+
+def gated_list(flagged: DataFrame) -> DataFrame:
+    """Rule 2's list from flagged candidates: the passing ones, best first."""
+    return sort_by_score(flagged.where("passes").select("item_id", "week_rating"), "week_rating")
+
+
 def quality_gated_top(
     candidates: DataFrame,
     enriched: DataFrame,
@@ -208,7 +243,9 @@ def as_of_active_days(days: DataFrame, first: dt.date, last: dt.date, n_days: in
     ordered sequence; a running count of dates gives each marker the index of
     the latest date on or before it, and the markers' index ranges are joined
     back to the dates. The ordered window spans only the distinct dates (one
-    row per calendar day), never rating rows.
+    row per calendar day), never rating rows. That small indexed table feeds
+    two branches, so it is checkpointed (eagerly, to the shared checkpoint
+    folder) and the history is scanned for the dates once.
     """
     as_of = days.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("as_of")
@@ -217,7 +254,8 @@ def as_of_active_days(days: DataFrame, first: dt.date, last: dt.date, n_days: in
         as_of.select(F.col("as_of").alias("at"), F.lit(0).alias("is_day"))
     )
     running = Window.orderBy(F.col("at"), F.col("is_day").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    indexed = marks.withColumn("idx", F.sum("is_day").over(running))
+    shared_root(days.sparkSession)
+    indexed = marks.withColumn("idx", F.sum("is_day").over(running)).checkpoint(eager=True)
     day_idx = indexed.where("is_day = 1").select(F.col("at").alias("day"), "idx")
     wanted = indexed.where("is_day = 0 AND idx > 0").select(
         F.col("at").alias("as_of"),

@@ -29,12 +29,12 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_tags(tags: DataFrame, k: int) -> DataFrame:
-    counts = normalized_tags(tags.select("item_id", "tag")).groupBy("item_id", "tag").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def _ranked_tags(tags: DataFrame, k: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per movie, its ``k`` most used normal forms; ``carry`` columns ride along the key."""
+    keys = ["item_id", *carry]
+    counts = normalized_tags(tags.select(*keys, "tag")).groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("tag").asc()]
-    return top_k_per_group(counts, ["item_id"], order, k).select("item_id", "tag", "n", "rank")
+    return top_k_per_group(counts, ["item_id"], order, k).select(*keys, "tag", "n", "rank")
 
 
 def top_tags_per_item(tags: DataFrame, movies: DataFrame, k: int = TOP_TAGS_K) -> DataFrame:
@@ -46,9 +46,9 @@ def candidate_tags(candidates: DataFrame, tags: DataFrame, movies: DataFrame, k:
     """Each candidate's ``k`` most used tags, with its ``week_rating``.
 
     The candidate list is bounded, so it is broadcast into the tag scan first:
-    only candidates' tags are normalised and counted.
+    only candidates' tags are normalised and counted, and the candidates'
+    scores ride along, so the candidate plan runs once.
     """
     cand = F.broadcast(candidates.select("item_id", "week_rating"))
-    own = known_items(tags, movies).join(cand.select("item_id"), "item_id", "left_semi")
-    ranked = _ranked_tags(own, k)
-    return ranked.join(cand, "item_id").select("item_id", "week_rating", "tag", "n", "rank")
+    own = known_items(tags, movies).join(cand, "item_id")
+    return _ranked_tags(own, k, carry=("week_rating",)).select("item_id", "week_rating", "tag", "n", "rank")

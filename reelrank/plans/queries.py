@@ -57,8 +57,7 @@ def weekly_top_rated_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gated_top(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 2: Rule 1's candidates with at most 5% bad ratings of all time."""
-    e = _enriched(spark, folder)
-    return recall.quality_gated_top(recall.weekly_top_rated(e), e)
+    return recall.gated_list(recall.weekly_top_with_gate(_enriched(spark, folder)))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +98,7 @@ def weekly_top_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def recall_candidate_union(spark: SparkSession, folder: str) -> DataFrame:
     """All three recall lists merged, with membership flags."""
     e = _enriched(spark, folder)
-    flagged = recall.gate_flags(recall.weekly_top_rated(e), e)
-    return recall.recall_candidate_union(flagged, recall.hourly_hot(e))
+    return recall.recall_candidate_union(recall.weekly_top_with_gate(e), recall.hourly_hot(e))
 
 
 def date_range_top(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +172,7 @@ def top_tags_per_item(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The quality-gated list with each candidate's five most used tags."""
     t = load_tables(spark, folder)
-    e = enrich.enrich_ratings(t.ratings, t.movies)
-    gated = recall.quality_gated_top(recall.weekly_top_rated(e), e)
+    gated = recall.gated_list(recall.weekly_top_with_gate(enrich.enrich_ratings(t.ratings, t.movies)))
     return tags.candidate_tags(gated, t.tags, t.movies)
 
 
@@ -219,8 +216,7 @@ def weekly_top_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_top_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rules 1 and 2 over the history plus the feed's deduplicated events."""
-    e = _combined_enriched(spark, folder)
-    return recall.quality_gated_top(recall.weekly_top_rated(e), e)
+    return recall.gated_list(recall.weekly_top_with_gate(_combined_enriched(spark, folder)))
 
 
 def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,6 @@ _DIALECT = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "multiLine": "true",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -42,10 +41,22 @@ def _file_schema(header: tuple[str, ...], schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(h, f.dataType) for h, f in zip(header, schema.fields)])
 
 
-def read_csv(spark: SparkSession, path: str, header: tuple[str, ...], schema: T.StructType) -> DataFrame:
-    """Read CSV whose header must be ``header``; rename to ``schema``'s names."""
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    header: tuple[str, ...],
+    schema: T.StructType,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read CSV whose header must be ``header``; rename to ``schema``'s names.
+
+    ``multi_line`` allows quoted fields to hold line breaks, which makes each
+    file one unsplittable input; files of numbers only can turn it off so
+    large files split across tasks.
+    """
     df = (
         spark.read.options(**_DIALECT)
+        .option("multiLine", "true" if multi_line else "false")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("emptyValue", _EMPTY_SENTINEL)
@@ -63,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, header: tuple[str, ...], schema: T.
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rating files: ``userId,movieId,rating,timestamp`` → ``user_id, item_id, rating, epoch_s``."""
-    return read_csv(spark, path, schemas.RATINGS_CSV_HEADER, schemas.RATINGS)
+    return read_csv(spark, path, schemas.RATINGS_CSV_HEADER, schemas.RATINGS, multi_line=False)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:

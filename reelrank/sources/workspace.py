@@ -19,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir"
     )
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
