@@ -20,10 +20,23 @@ def normalized_tags(tags: DataFrame) -> DataFrame:
     return out.where(F.col("tag") != F.lit(""))
 
 
+def _normalized_counts(tags: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per ``keys`` and normal form, normalising each distinct raw tag once per key.
+
+    Exact raw tags are counted in the JVM first (with partial aggregation), so
+    the Python normalisation sees one row per distinct (key, raw tag) after
+    the shuffle, spread over all tasks, instead of every tag row.
+    """
+    raw = tags.where(F.col("tag").isNotNull()).groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n_raw"))
+    normal = raw.select(*keys, tag_normal_form("tag").alias("tag"), "n_raw").where(F.col("tag") != F.lit(""))
+    return normal.groupBy(*keys, "tag").agg(F.sum("n_raw").alias("n"))
+
+
 def tag_counts(tags: DataFrame) -> DataFrame:
     """Per normal form: rows, distinct users and distinct movies (unknown movies included)."""
-    return normalized_tags(tags.select("user_id", "item_id", "tag")).groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    per_pair = _normalized_counts(tags, ["user_id", "item_id"])
+    return per_pair.groupBy("tag").agg(
+        F.sum("n").alias("n_rows"),
         F.countDistinct("user_id").alias("n_users"),
         F.countDistinct("item_id").alias("n_items"),
     )
@@ -32,9 +45,9 @@ def tag_counts(tags: DataFrame) -> DataFrame:
 def _ranked_tags(tags: DataFrame, k: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per movie, its ``k`` most used normal forms; ``carry`` columns ride along the key."""
     keys = ["item_id", *carry]
-    counts = normalized_tags(tags.select(*keys, "tag")).groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("tag").asc()]
-    return top_k_per_group(counts, ["item_id"], order, k).select(*keys, "tag", "n", "rank")
+    ranked = top_k_per_group(_normalized_counts(tags, keys), ["item_id"], order, k)
+    return ranked.select(*keys, "tag", "n", "rank")
 
 
 def top_tags_per_item(tags: DataFrame, movies: DataFrame, k: int = TOP_TAGS_K) -> DataFrame:
