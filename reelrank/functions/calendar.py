@@ -24,14 +24,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _is_utc(tz: str) -> bool:
+def is_utc(tz: str) -> bool:
     return tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "UTC+0", "GMT+0", "+00:00")
 
 
 def local_datetime(epoch_s: Column | str, tz: str = "UTC") -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of epoch seconds in zone ``tz``."""
     utc_wall = F.timestamp_add("SECOND", _col(epoch_s), F.expr(_EPOCH_NTZ))
-    if _is_utc(tz):
+    if is_utc(tz):
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
@@ -43,7 +43,7 @@ def epoch_day(epoch_s: Column | str, tz: str = "UTC") -> Column:
     day), which stays inside generated code and never builds a timestamp.
     """
     e = _col(epoch_s)
-    if _is_utc(tz):
+    if is_utc(tz):
         days = F.floor(e / F.lit(SECONDS_PER_DAY)).cast("int")
         return F.date_from_unix_date(days)
     return local_datetime(e, tz).cast("date")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.profile import _label_counts
+from reelrank.operators.profile import label_counts
 
 # Relative standard deviation of the distinct-count sketch: about 1.2% error,
 # so a 5% error is over four standard deviations away.
@@ -45,7 +45,7 @@ def approx_genre_share(enriched: DataFrame, fraction: float = 1.0, seed: int = S
     re-scaling is needed for a share.
     """
     rows = enriched if fraction >= 1.0 else enriched.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = _label_counts(rows, [])
+    counts = label_counts(rows, [])
     total = F.sum("n_ratings").over(Window.partitionBy())
     return counts.select("genre", (F.lit(100.0) * F.col("n_ratings") / total).alias("share_pct"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import day_compact, day_iso, epoch_day, genre_labels, local_datetime, weekday_name
-from reelrank.functions.calendar import SECONDS_PER_DAY, _is_utc, local_time_text
+from reelrank.functions.calendar import SECONDS_PER_DAY, is_utc, local_time_text
 from reelrank.operators.ranking import top_k
 
 DATE_RANGE_START = dt.date(2023, 6, 1)
@@ -45,7 +45,7 @@ def date_range_top(
     return top_k(scores, "rating_sum", k).select("item_id", "rating_sum")
 
 
-def _label_counts(enriched: DataFrame, keys: list[str]) -> DataFrame:
+def label_counts(enriched: DataFrame, keys: list[str]) -> DataFrame:
     """Rating-by-label counts per ``keys`` and label, counted before exploding.
 
     Rows are counted per distinct ``genres`` text first; only those few
@@ -65,14 +65,14 @@ def genre_distribution(enriched: DataFrame) -> DataFrame:
     The share's denominator is a window over the per-label table, which has
     one row per distinct label.
     """
-    counts = _label_counts(enriched, [])
+    counts = label_counts(enriched, [])
     total = F.sum("n_ratings").over(Window.partitionBy())
     return counts.select("genre", "n_ratings", (F.lit(100.0) * F.col("n_ratings") / total).alias("share_pct"))
 
 
 def genre_weekday_distribution(enriched: DataFrame) -> DataFrame:
     """Rating-by-label rows per weekday and label, with the label's share of its weekday."""
-    counts = _label_counts(enriched.where(F.col("weekday").isNotNull()), ["weekday"])
+    counts = label_counts(enriched.where(F.col("weekday").isNotNull()), ["weekday"])
     total = F.sum("n_ratings").over(Window.partitionBy("weekday"))
     return counts.select(
         "weekday", "genre", "n_ratings", (F.lit(100.0) * F.col("n_ratings") / total).alias("share_pct")
@@ -96,7 +96,7 @@ def daily_activity(enriched: DataFrame) -> DataFrame:
 
 def rating_calendar_keys(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every rating with its local date-time text, ISO and compact day and weekday in ``tz``."""
-    day = epoch_day("epoch_s", tz) if _is_utc(tz) else local_datetime("epoch_s", tz).cast("date")
+    day = epoch_day("epoch_s", tz) if is_utc(tz) else local_datetime("epoch_s", tz).cast("date")
     return ratings.select(
         "user_id",
         "item_id",

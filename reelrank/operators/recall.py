@@ -82,7 +82,7 @@ def weekly_top_rated(
     )
 
 
-def gate_counts(rows: DataFrame, bad_at_most: float = BAD_AT_MOST) -> list:
+def gate_counts(bad_at_most: float = BAD_AT_MOST) -> list:
     """Aggregates of the quality gate: non-null ratings and bad ratings."""
     return [
         F.count("rating").alias("n_ratings"),
@@ -100,7 +100,7 @@ def bad_rating_stats(enriched: DataFrame, bad_at_most: float = BAD_AT_MOST, max_
     """Per movie: all-time non-null and bad rating counts, bad share and gate verdict."""
     return (
         enriched.groupBy("item_id")
-        .agg(*gate_counts(enriched, bad_at_most))
+        .agg(*gate_counts(bad_at_most))
         .select(
             "item_id",
             "n_ratings",
@@ -128,7 +128,7 @@ def gate_flags(
         _labelled(enriched)
         .join(F.broadcast(candidates.select("item_id", "week_rating")), "item_id")
         .groupBy("item_id", "week_rating")
-        .agg(*gate_counts(enriched, bad_at_most))
+        .agg(*gate_counts(bad_at_most))
     )
     return stats.select(
         "item_id", "week_rating", F.coalesce(passes_gate(max_bad_pct=max_bad_pct), F.lit(False)).alias("passes")
@@ -156,7 +156,7 @@ def weekly_top_with_gate(
     per_item = rows.groupBy("item_id").agg(
         F.sum(F.when(active, F.col("rating") * label_count("genres"))).alias("week_rating"),
         F.count(F.when(active, F.lit(1))).alias("_week_rows"),
-        *gate_counts(rows, bad_at_most),
+        *gate_counts(bad_at_most),
     )
     listed = top_k(per_item.where(F.col("_week_rows") > 0), "week_rating", k)
     return listed.select(
