@@ -7,7 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions import day_compact, day_iso, epoch_day, genre_labels, local_datetime, weekday_name
+from reelrank.functions import (
+    day_compact,
+    day_iso,
+    epoch_day,
+    genre_labels,
+    is_valid_stars,
+    local_datetime,
+    weekday_name,
+)
 from reelrank.functions.calendar import SECONDS_PER_DAY, is_utc, local_time_text
 from reelrank.operators.ranking import top_k
 
@@ -94,6 +102,38 @@ def daily_activity(enriched: DataFrame) -> DataFrame:
     )
 
 
+def rating_value_distribution(enriched: DataFrame) -> DataFrame:
+    """Enriched ratings per stored star value (null and off-grid values included), with shares.
+
+    The profile behind the quality gate: how much of the history sits at or
+    below one star, and how many values are off the half-star grid.
+    """
+    counts = enriched.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+    total = F.sum("n_ratings").over(Window.partitionBy())
+    return counts.select(
+        "rating",
+        "n_ratings",
+        (F.lit(100.0) * F.col("n_ratings") / total).alias("share_pct"),
+        is_valid_stars("rating").alias("valid"),
+    )
+
+
+def hourly_activity(enriched: DataFrame) -> DataFrame:
+    """Enriched ratings per UTC weekday and hour of day: count, distinct movies, rating sum.
+
+    Shows when ratings arrive, which is what the hourly hot list's hour is
+    chosen by.
+    """
+    rows = enriched.where(F.col("epoch_s").isNotNull()).withColumn(
+        "hour", (F.pmod(F.col("epoch_s"), F.lit(SECONDS_PER_DAY)) / F.lit(3600)).cast("int")
+    )
+    return rows.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.countDistinct("item_id").alias("n_items"),
+        F.sum("rating").alias("rating_sum"),
+    )
+
+
 def rating_calendar_keys(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every rating with its local date-time text, ISO and compact day and weekday in ``tz``."""
     day = epoch_day("epoch_s", tz) if is_utc(tz) else local_datetime("epoch_s", tz).cast("date")

@@ -121,6 +121,16 @@ def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return profile.daily_activity(_enriched(spark, folder))
 
 
+def rating_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched ratings per stored star value, with shares and a validity flag."""
+    return profile.rating_value_distribution(_enriched(spark, folder))
+
+
+def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched ratings per UTC weekday and hour of day."""
+    return profile.hourly_activity(_enriched(spark, folder))
+
+
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 enriched ratings by user, movie, time and rating."""
     return profile.preview_rows(_enriched(spark, folder))
