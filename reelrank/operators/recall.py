@@ -97,7 +97,7 @@ def passes_gate(n_bad: str = "n_bad", n_ratings: str = "n_ratings", max_bad_pct:
 
 
 def bad_rating_stats(enriched: DataFrame, bad_at_most: float = BAD_AT_MOST, max_bad_pct: float = MAX_BAD_PCT) -> DataFrame:
-    """Per movie: all-time non-null and bad rating counts, bad share and gate verdict."""
+    """Per movie: all-time non-null and bad rating counts, bad share and gate outcome."""
     return (
         enriched.groupBy("item_id")
         .agg(*gate_counts(bad_at_most))

@@ -66,7 +66,7 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per movie: all-time rating and bad-rating counts, bad share and gate verdict."""
+    """Per movie: all-time rating and bad-rating counts, bad share and gate outcome."""
     return recall.bad_rating_stats(_enriched(spark, folder))
 
 

@@ -1,4 +1,4 @@
--- Per movie: all-time non-null and bad rating counts, bad share and gate verdict.
+-- Per movie: all-time non-null and bad rating counts, bad share and gate outcome.
 WITH e AS (
     SELECT r.user_id, r.item_id, r.rating, r.epoch_s, m.title, m.genres,
            CAST(make_timestamp(r.epoch_s * 1000000) AS DATE) AS day
