@@ -106,6 +106,7 @@ DAILY_SUMS = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
+ACTIVE_DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
 WEEKLY = T.StructType(
     [T.StructField("item_id", T.LongType()), T.StructField("week_rating", T.DoubleType()), T.StructField("batch", T.LongType())]
 )
@@ -132,6 +133,7 @@ TABLE_SCHEMAS = {
     "genre_partials": GENRE_PARTIALS,
     "genre_counts": GENRE_COUNTS,
     "daily_sums": DAILY_SUMS,
+    "active_days": ACTIVE_DAYS,
     "weekly": WEEKLY,
     "history": MERGED,
 }
@@ -216,6 +218,13 @@ class FeedPipeline:
         _write_batch(merged.repartitionByRange("day", "item_id"), self.path("history"), ("day",))
         daily = self._daily_sums(enrich.enrich_ratings(h, self.movies), HISTORY_BATCH)
         _write_batch(daily.repartitionByRange("day", "item_id"), self.path("daily_sums"), ("day",))
+        self._write_active_days(HISTORY_BATCH)
+
+    def _write_active_days(self, batch_id: int) -> None:
+        """Distinct days of one batch's per-day sums: one row per day, so choosing the
+        latest active days never reads the sums themselves."""
+        days = self.table("daily_sums").where(F.col("batch") == F.lit(batch_id)).select("day").distinct()
+        _write_batch(days.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("active_days"), ("day",))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the streaming job; with ``available_now`` it stops once the folder is drained."""
@@ -362,9 +371,13 @@ class FeedPipeline:
         if self.history is None:
             return
         _write_batch(self._daily_sums(enriched, batch_id), self.path("daily_sums"), ("day",))
-        daily = self.table("daily_sums").where(F.col("batch") <= F.lit(batch_id))
-        days = daily.select("day").distinct().orderBy(F.col("day").desc()).limit(self.week_days)
-        week = daily.join(F.broadcast(days), "day", "left_semi").groupBy("item_id").agg(F.sum("week_part").alias("week_rating"))
+        self._write_active_days(batch_id)
+        active = self.table("active_days").where(F.col("batch") <= F.lit(batch_id))
+        latest = [r["day"] for r in active.select("day").distinct().orderBy(F.col("day").desc()).limit(self.week_days).collect()]
+        # At most n_days dates: a literal filter the Parquet scan uses to skip
+        # row groups of the day-sorted sums.
+        daily = self.table("daily_sums").where((F.col("batch") <= F.lit(batch_id)) & F.col("day").isin(latest))
+        week = daily.groupBy("item_id").agg(F.sum("week_part").alias("week_rating"))
         top = week.orderBy(*score_order("week_rating")).limit(self.week_k)
         _write_batch(top.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("weekly"))
         merged = self.table("events").where(F.col("batch") == F.lit(batch_id)).select(
