@@ -1,9 +1,7 @@
 -- Rules 1 and 2 over the history plus one row per distinct feed event.
 WITH ev AS (
-    SELECT event_id, arg_min(user_id, received_at) AS user_id, arg_min(item_id, received_at) AS item_id,
-           arg_min(rating, received_at) AS rating, arg_min(epoch_s, received_at) AS epoch_s,
-           min(received_at) AS received_at
-    FROM rating_feed GROUP BY event_id
+    SELECT event_id, user_id, item_id, rating, epoch_s, received_at FROM rating_feed
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 ), e AS (
     SELECT r.user_id, r.item_id, r.rating, r.epoch_s, m.title, m.genres,
            CAST(make_timestamp(r.epoch_s * 1000000) AS DATE) AS day
