@@ -37,9 +37,10 @@ def fits_broadcast(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_MAX_ROWS)
         if key not in _checked_files:
             _checked_files[key] = df.limit(max_rows + 1).count() <= max_rows
         return _checked_files[key]
-    if df not in _checked:
-        _checked[df] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[df]
+    by_bound = _checked.setdefault(df, {})
+    if max_rows not in by_bound:
+        by_bound[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return by_bound[max_rows]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_MAX_ROWS) -> DataFrame:

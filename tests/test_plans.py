@@ -32,3 +32,21 @@ def test_hour_filter_reaches_the_scan(spark, data_root):
 
 def test_catalogue_is_broadcast(spark, data_root):
     assert "BroadcastHashJoin" in plan(queries.enrich_ratings(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_broadcast_only_within_the_size_bound(spark):
+    from reelrank.operators.joins import bounded_broadcast, fits_broadcast
+
+    small = spark.range(10)
+    assert fits_broadcast(small, max_rows=20)
+    assert not fits_broadcast(small, max_rows=5)
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over = facts.join(bounded_broadcast(small.withColumnRenamed("id", "k"), max_rows=5), "k")
+        under = facts.join(bounded_broadcast(small.withColumnRenamed("id", "k"), max_rows=20), "k")
+        assert "BroadcastHashJoin" not in plan(over)
+        assert "BroadcastHashJoin" in plan(under)
+        assert over.count() == under.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
