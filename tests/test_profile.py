@@ -1,5 +1,3 @@
-import pytest
-
 from reelrank.operators import enrich, profile
 from tests import rows
 from tests.rows import T0
