@@ -63,3 +63,25 @@ def test_ingest_rerun_leaves_one_copy(spark, scratch):
         valid = jobs.ingest_ratings(spark, csv, m, root)
     assert valid.count() == 2
     assert sorted(r["reason"] for r in jobs.ingested_rating_quarantine(spark, root).collect()) == ["bad_rating", "unknown_item"]
+
+
+def test_ingested_valid_rows_are_partitioned_by_day(spark, scratch):
+    csv = os.path.join(scratch, "r.csv")
+    _write(csv, "userId,movieId,rating,timestamp\n1,1,4.0,1704067200\n2,1,3.0,1704153600\n3,1,3.0,0\n")
+    root = os.path.join(scratch, "table")
+    jobs.ingest_ratings(spark, csv, rows.movies(spark, [(1, "a (2000)", "A")]), root)
+    days = sorted(d for d in os.listdir(os.path.join(root, "outcome=valid")) if d.startswith("day="))
+    assert days == ["day=2024-01-01", "day=2024-01-02"]
+    assert [r["reason"] for r in jobs.ingested_rating_quarantine(spark, root).collect()] == ["bad_time"]
+
+
+def test_staged_null_day_reads_back_as_null(spark, scratch):
+    from reelrank.operators import enrich
+
+    e = enrich.enrich_ratings(
+        rows.ratings(spark, [(1, 1, 4.0, None), (1, 1, 4.0, T0), (1, 1, 4.0, T0)]),
+        rows.movies(spark, [(1, "a (2000)", "A")]),
+    )
+    back = jobs.stage_enriched(e, os.path.join(scratch, "stage"))
+    assert back.schema == e.schema
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, e.collect()), key=str)
