@@ -309,7 +309,8 @@ class FeedPipeline:
         # in order, so an hour whose deadline the clock has passed is closed.
         before = self._prior("clock", batch_id).agg(F.max("clock_us")).first()[0]
         latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        after = max(v for v in (before, latest) if v is not None) if (before, latest) != (None, None) else None
+        seen = [v for v in (before, latest) if v is not None]
+        after = max(seen) if seen else None
         if after is not None:
             clock = self.spark.createDataFrame([(after, batch_id)], CLOCK)
             _write_batch(clock, self.path("clock"))
