@@ -85,3 +85,16 @@ def test_staged_null_day_reads_back_as_null(spark, scratch):
     back = jobs.stage_enriched(e, os.path.join(scratch, "stage"))
     assert back.schema == e.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, e.collect()), key=str)
+
+
+def test_tag_text_survives_csv_byte_for_byte(spark, scratch):
+    from reelrank.sources.csv import read_tags_csv
+
+    # Made-up tags: composed and decomposed accents, emoji, a long pasted
+    # text with quotes, commas and a line break, and surrounding spaces.
+    texts = ["café", "café", "\U0001F3AC great", 'long "pasted", text\nline two ' * 50, "  spaced  ", ""]
+    t = rows.tags(spark, [(i, i, text, T0 + i) for i, text in enumerate(texts)])
+    path = os.path.join(scratch, "tags")
+    write_csv(t, path, schemas.TAGS_CSV_HEADER)
+    back = {r["user_id"]: r["tag"] for r in read_tags_csv(spark, path).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
