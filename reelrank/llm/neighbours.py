@@ -40,7 +40,7 @@ def nearest_axes(vectors: np.ndarray, probes: int) -> np.ndarray:
                 pair = turned.reshape(n, -1, 2, step)
                 turned = np.stack([pair[:, :, 0] + pair[:, :, 1], pair[:, :, 0] - pair[:, :, 1]], 2).reshape(n, width)
                 step *= 2
-        out[:, table] = np.argsort(np.concatenate([-turned, turned], 1), 1, kind="stable")[:, :probes]
+        out[:, table] = np.argsort(np.concatenate([-turned, turned], 1), 1, kind="stable")[:, np.arange(probes) % (2 * width)]
     return out
 
 
@@ -107,8 +107,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller ``vec_id``. Rows without an id, and vectors that are null, zero
     or hold a null or a value that isn't finite, take no part. Vectors of
-    different sizes are never compared; repeated rows count once. A query that finds fewer than ``k`` in its
-    buckets is compared with every row.
+    different sizes are never compared; repeated rows count once. A query that
+    finds fewer than ``k`` in its buckets is compared with every row.
     """
     number = F.col("embedding").cast(T.ArrayType(T.DoubleType()))
     sound = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(number, lambda x: x != 0)

@@ -29,7 +29,9 @@ END_OF_TEXT = {"<|endoftext|>": 50256}
 END_ID = 2
 #: Pieces that are packed together; more gain little, as the last sequence of each block is the only one that must stay open.
 BLOCK = 8_192
-ISLANDS, EPOCHS, POPULATION, GENERATIONS = 2, 2, 4, 4
+ISLANDS, EPOCHS, POPULATION = 2, 2, 4
+#: Generations in an epoch, and the items they may handle instead where there are few.
+GENERATIONS, LEAST_ITEMS = 4, 10_000
 
 
 @functools.cache
@@ -127,7 +129,7 @@ def evolve(sizes: list[int], capacity: int, seed: int, guests: list[Bins]) -> Bi
         if len(population[-1]) == fewest:
             return population[-1]
     population.sort(key=lambda b: fitness(b, sizes, capacity), reverse=True)
-    for _ in range(GENERATIONS):
+    for _ in range(max(GENERATIONS, LEAST_ITEMS // max(1, len(sizes)))):
         if len(population[0]) == fewest:
             break
         children = [crossover(*rng.sample(population, 2), sizes, capacity, rng) for _ in range(POPULATION // 2)]

@@ -184,8 +184,12 @@ class Pieces:
         for edge in edges:
             into[edge[1]].append(edge)
         found, queue, pushed = [], [(-forward[-1], 0, len(unit), 0.0, None)], 0
+        visits = [0] * (len(unit) + 1)  # no place is on more than n of the n best ways to it
         while queue and len(found) < n:
             _, _, at, behind, path = heapq.heappop(queue)
+            visits[at] += 1
+            if visits[at] > n:
+                continue
             if not at:
                 ids = []
                 while path:
@@ -194,8 +198,8 @@ class Pieces:
                 found.append((behind, tuple(ids)))
                 continue
             for a, _, s, own in into[at]:
-                pushed += 1
-                heapq.heappush(queue, (-(forward[a] + s + behind), pushed, a, behind + s, (own, path)))
+                pushed -= 1  # among equals the latest goes first, which leads straight to the start
+                heapq.heappush(queue, (-round(forward[a] + s + behind, 9), pushed, a, behind + s, (own, path)))
         return found
 
     def units(self, text: str) -> list[str]:

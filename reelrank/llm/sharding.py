@@ -23,24 +23,31 @@ FINE = 1 / 500
 def best_fit_decreasing(sizes: list[int], shards: int) -> list[int]:
     """The shard of each item, for the smallest capacity found at which ``shards`` suffice.
 
-    Free room is kept in an ordered list, where a binary search finds the tightest fit.
+    An item as large as the fair share of what is left has a shard of its own.
+    For the others, free room is kept in an ordered list, where a binary search
+    finds the tightest fit.
     """
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    place, left, alone = [0] * len(sizes), sum(sizes), 0
+    while alone < min(shards - 1, len(order)) and sizes[order[alone]] * (shards - alone) >= left:
+        place[order[alone]] = alone
+        left -= sizes[order[alone]]
+        alone += 1
+    order = order[alone:]
 
     def pack(capacity: int) -> list[int] | None:
-        rooms = [(capacity, s) for s in range(shards)]
-        place = [0] * len(sizes)
+        rooms, found = [(capacity, s) for s in range(alone, shards)], []
         for i in order:
             at = bisect_left(rooms, (sizes[i], -1))
             if at == len(rooms):
                 return None
             room, shard = rooms.pop(at)
-            place[i] = shard
+            found.append(shard)
             insort(rooms, (room - sizes[i], shard))
-        return place
+        return found
 
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    low = max([-(-sum(sizes) // shards), *sizes])
-    high, best = low, pack(low)
+    low = high = -(-left // (shards - alone))
+    best = pack(low)
     while best is None:
         low, high = high + 1, high + max(1, high // 50)
         best = pack(high)
@@ -51,7 +58,9 @@ def best_fit_decreasing(sizes: list[int], shards: int) -> list[int]:
             low = middle + 1
         else:
             high, best = middle, tighter
-    return best
+    for i, shard in zip(order, best, strict=True):
+        place[i] = shard
+    return place
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:

@@ -116,7 +116,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4_
             for text, label in zip(frame["text"], frame["label"], strict=True):
                 seen[label].update(set(_WORD.findall(fold(text or "")[1])))
             both = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"word": both, "toxic": [seen[1][w] for w in both], "clean": [seen[0][w] for w in both]})
+            if both:
+                yield pd.DataFrame({"word": both, "toxic": [seen[1][w] for w in both], "clean": [seen[0][w] for w in both]})
 
     counted = sample.mapInPandas(words, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sizes = F.filter(F.sequence(F.lit(STEM[0]), F.lit(STEM[1])), lambda n: n < F.length("word"))
