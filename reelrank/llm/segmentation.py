@@ -31,7 +31,7 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Stands for a SPACE sign in the text itself; no valid text holds it.
 _LITERAL = "\udc81"
 #: Units whose lattice a Python process remembers.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 
 #: Units up to this many characters are segmented together.
 TOGETHER = 24
@@ -208,16 +208,15 @@ class Pieces:
 
     def segment(self, text: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a whole text, best first."""
-        parts, combined = self.search(text, n)
+        parts, combined = self.search(self.units(text), n)
         return [(score, tuple(chain.from_iterable(changed.get(i, p) for i, p in enumerate(parts)))) for score, changed in combined]
 
-    def search(self, text: str, n: int) -> tuple[list[tuple[int, ...]], list[tuple[float, dict[int, tuple[int, ...]]]]]:
-        """The best ids of each unit of a text, and for its ``n`` best segmentations the score and the units that differ.
+    def search(self, units: list[str], n: int) -> tuple[list[tuple[int, ...]], list[tuple[float, dict[int, tuple[int, ...]]]]]:
+        """The best ids of each of a text's units, and for its ``n`` best segmentations the score and the units that differ.
 
         Its units are independent. Among the ``n`` best only the ``n - 1``
         units whose second choice costs least can differ from the best.
         """
-        units = self.units(text)
         known = self.known.get
         best = [known(u) or self.best(u) for u in units]
         total = sum(map(itemgetter(0), best))
@@ -277,13 +276,13 @@ def segment_documents(docs: DataFrame, vocabulary: str | None = None, n: int = 4
         for frame in frames:
             rows = []
             texts = frame["text"].tolist()
-            parts = {part.start: part for part in in_batches(texts)}
-            for at, (doc_id, text) in enumerate(zip(frame["doc_id"], texts, strict=True)):
-                if at in parts:
-                    lattice.learn(set().union(*(lattice.units(t or "") for t in texts[parts[at]])))
-                best, found = lattice.search(text or "", n)
-                ids = array("I", chain.from_iterable(best))
-                rows.append((doc_id, len(ids), zlib.crc32(ids.tobytes()), [s for s, _ in found], lattice.decode(ids) == (text or "")))
+            for part in in_batches(texts):
+                units = [lattice.units(text or "") for text in texts[part]]
+                lattice.learn(set().union(*units))
+                for doc_id, text, own in zip(frame["doc_id"].iloc[part], texts[part], units, strict=True):
+                    best, found = lattice.search(own, n)
+                    ids = array("I", chain.from_iterable(best))
+                    rows.append((doc_id, len(ids), zlib.crc32(ids.tobytes()), [s for s, _ in found], lattice.decode(ids) == (text or "")))
             yield pd.DataFrame(rows, columns=["doc_id", "n_pieces", "ids_crc32", "scores", "round_trip"]).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(segment, "doc_id long, n_pieces long, ids_crc32 long, scores array<double>, round_trip boolean")
