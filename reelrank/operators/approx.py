@@ -4,8 +4,7 @@ Distinct raters per movie use HyperLogLog++ sketches, merged across tasks,
 so no (movie, user) pair set is ever shuffled. Genre shares and heavy hitters
 are keyed by genre label or movie, both bounded by the catalogue, so their
 per-task partial aggregates are small and exact counts cost no more than a
-sketch; genre shares may still be estimated from a Bernoulli sample when the
-history is very large.
+sketch.
 """
 
 from __future__ import annotations
@@ -19,10 +18,6 @@ from reelrank.operators.profile import label_counts
 # so a 5% error is over four standard deviations away.
 DISTINCT_RSD = 0.015
 HEAVY_MIN_SHARE_PCT = 1.0
-# Rows a genre-share sample aims for: a label holding 0.5% of them is then
-# estimated within 2% relative error at more than four standard deviations.
-GENRE_SAMPLE_TARGET_ROWS = 20_000_000
-SAMPLE_SEED = 7
 
 
 def approx_distinct_raters(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -32,20 +27,13 @@ def approx_distinct_raters(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     )
 
 
-def genre_sample_fraction(total_rows: int, target_rows: int = GENRE_SAMPLE_TARGET_ROWS) -> float:
-    """Sampling fraction that keeps about ``target_rows`` rows (1.0 for small inputs)."""
-    return 1.0 if total_rows <= target_rows else target_rows / total_rows
+def approx_genre_share(enriched: DataFrame) -> DataFrame:
+    """Share of rating-by-label rows per label.
 
-
-def approx_genre_share(enriched: DataFrame, fraction: float = 1.0, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Estimated share of rating-by-label rows per label.
-
-    With ``fraction < 1`` the shares come from a Bernoulli sample of rating
-    rows; the sample's labels keep their relative frequencies, so no
-    re-scaling is needed for a share.
+    Rows are counted per ``genres`` text in each task, so counting all of them
+    costs no more than a sample would.
     """
-    rows = enriched if fraction >= 1.0 else enriched.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = label_counts(rows, [])
+    counts = label_counts(enriched, [])
     total = F.sum("n_ratings").over(Window.partitionBy())
     return counts.select("genre", (F.lit(100.0) * F.col("n_ratings") / total).alias("share_pct"))
 

@@ -18,12 +18,11 @@ EVENT_COLUMNS = ("event_id", "user_id", "item_id", "rating", "epoch_s", "receive
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
     """One row per ``event_id``: its delivery with the smallest ``received_at``.
 
-    A hash aggregation keeps the minimum of a struct led by ``received_at``;
+    Each column is taken at the smallest ``received_at`` by a hash aggregation;
     deliveries tied on it are exact copies, so any of them is the same row.
     """
-    payload = ("received_at", "user_id", "item_id", "rating", "epoch_s")
-    first = feed.groupBy("event_id").agg(F.min(F.struct(*payload)).alias("d"))
-    return first.select("event_id", *[F.col(f"d.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
+    payload = [F.min_by(c, "received_at").alias(c) for c in EVENT_COLUMNS[1:-1]]
+    return feed.groupBy("event_id").agg(*payload, F.min("received_at").alias("received_at")).select(*EVENT_COLUMNS)
 
 
 def combined_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:

@@ -78,6 +78,23 @@ def ingested_tag_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     return q.select("user_id", "item_id", "tag", "epoch_s", "reason")
 
 
+def _split_outcomes(spark: SparkSession, tagged: DataFrame, table_root: str) -> DataFrame:
+    """Write valid and failing rows in one job, replacing an earlier run's; return the failing ones."""
+    split = _with_outcome(tagged)
+    write_stage(split, table_root, partition_by=["outcome"])
+    return read_stage(spark, table_root, like=split).where(F.col("outcome") == OUTCOME_QUARANTINE).drop("outcome")
+
+
+def validate_ratings(spark: SparkSession, ratings: DataFrame, movies: DataFrame, table_root: str) -> DataFrame:
+    """Split ratings under ``table_root`` into ``outcome=valid`` and ``outcome=quarantine``; return the latter."""
+    return _split_outcomes(spark, cleaning.tag_rating_reasons(ratings, movies), table_root)
+
+
+def validate_tags(spark: SparkSession, tags: DataFrame, movies: DataFrame, table_root: str) -> DataFrame:
+    """Split tags under ``table_root`` into ``outcome=valid`` and ``outcome=quarantine``; return the latter."""
+    return _split_outcomes(spark, cleaning.tag_tag_reasons(tags, movies), table_root)
+
+
 def ingest_catalogue(spark: SparkSession, csv_path: str, table_root: str) -> DataFrame:
     """Load the catalogue CSV into ``<table_root>/catalogue`` and report issues.
 

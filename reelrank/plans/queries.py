@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import approx, cleaning, enrich, feed, profile, recall, tags
 from reelrank.plans import jobs, sql_rules
 from reelrank.sources.tables import load_tables
-from reelrank.sources.workspace import shared_folder
+from reelrank.sources.workspace import output_folder
 
 
 def _enriched(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -142,9 +142,9 @@ def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined ratings rows with the first rule each breaks."""
+    """Quarantined ratings rows with the first rule each breaks; writes the valid rows and these."""
     t = load_tables(spark, folder)
-    return cleaning.validate_ratings(t.ratings, t.movies)
+    return jobs.validate_ratings(spark, t.ratings, t.movies, output_folder(spark, "validate_ratings", folder))
 
 
 def validate_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +153,9 @@ def validate_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined tag rows: null, blank or unknown movie."""
+    """Quarantined tag rows: null, blank or unknown movie; writes the usable rows and these."""
     t = load_tables(spark, folder)
-    return cleaning.validate_tags(t.tags, t.movies)
+    return jobs.validate_tags(spark, t.tags, t.movies, output_folder(spark, "validate_tags", folder))
 
 
 def dedup_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,10 +192,8 @@ def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_genre_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated share of rating-by-label rows per label."""
-    t = load_tables(spark, folder)
-    fraction = approx.genre_sample_fraction(t.ratings.count())
-    return approx.approx_genre_share(enrich.enrich_ratings(t.ratings, t.movies), fraction)
+    """Share of rating-by-label rows per label."""
+    return approx.approx_genre_share(_enriched(spark, folder))
 
 
 def approx_heavy_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +229,7 @@ def gated_top_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched table written partitioned by day to its stage and read back."""
-    return jobs.stage_enriched(_enriched(spark, folder), shared_folder(spark, "stage_roundtrip", "enriched"))
+    return jobs.stage_enriched(_enriched(spark, folder), output_folder(spark, "stage_roundtrip", folder))
 
 
 def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +252,7 @@ def sql_fn_weekday(spark: SparkSession, folder: str) -> DataFrame:
 def recall_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     """The recall script end to end; returns the gated list, writes all three lists."""
     return jobs.recall_lists_job(
-        spark, f"{folder}/ratings.parquet", f"{folder}/movies.parquet", shared_folder(spark, "recall_lists_job")
+        spark, f"{folder}/ratings.parquet", f"{folder}/movies.parquet", output_folder(spark, "recall_lists_job", folder)
     )
 
 
@@ -265,5 +263,5 @@ def ratings_profile_job(spark: SparkSession, folder: str) -> DataFrame:
         f"{folder}/ratings.parquet",
         f"{folder}/movies.parquet",
         f"{folder}/tags.parquet",
-        shared_folder(spark, "ratings_profile_job"),
+        output_folder(spark, "ratings_profile_job", folder),
     )

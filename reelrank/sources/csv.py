@@ -63,6 +63,9 @@ def read_csv(
         .schema(_file_schema(header, schema))
         .csv(path)
     )
+    # Spark checks only the columns that a query uses. This condition always
+    # holds and uses all of them, so a malformed line fails every query.
+    df = df.where(F.hash(*[F.col(f"`{name}`") for name in df.columns]) >= F.lit(-(2**31)))
     cols = []
     for name, field in zip(df.columns, schema.fields):
         c = F.col(f"`{name}`")

@@ -7,6 +7,7 @@ from the session; a local session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,8 @@ def shared_root(spark: SparkSession) -> str:
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A path under the shared root: ``<root>/reelrank/<parts...>``."""
     return "/".join([shared_root(spark), "reelrank", *parts])
+
+
+def output_folder(spark: SparkSession, job: str, inputs: str) -> str:
+    """Where a job on the folder ``inputs`` writes: the same place each time, and another for each folder."""
+    return shared_folder(spark, job, hashlib.sha256(inputs.rstrip("/").encode()).hexdigest()[:16])

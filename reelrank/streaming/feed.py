@@ -139,27 +139,26 @@ TABLE_SCHEMAS = {
 }
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed folder as a stream, oldest files first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schemas.FEED)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed folder as a stream, oldest files first: all new files per micro-batch, or ``files_per_batch``."""
+    reader = spark.readStream.schema(schemas.FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> None:
-    """Replace exactly the ``batch`` partitions present in ``df`` (dynamic overwrite).
+def _write_batch(df: DataFrame, path: str, cluster_by: tuple[str, ...] = (), partition: str = "batch") -> None:
+    """Replace exactly the ``partition`` values present in ``df`` (dynamic overwrite).
 
     Rows are sorted by ``cluster_by`` inside each file, so Parquet row-group
     statistics let later reads filtered on those columns skip most of a file.
     """
     if cluster_by:
-        df = df.sortWithinPartitions("batch", *cluster_by)
+        df = df.sortWithinPartitions(partition, *cluster_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy(partition)
         .parquet(path)
     )
 
@@ -202,7 +201,8 @@ class FeedPipeline:
         for name, schema in TABLE_SCHEMAS.items():
             empty = self.spark.createDataFrame([], schema)
             empty.write.mode("append").parquet(self.path(name))
-        if self.history is not None and self.table("history").where(F.col("batch") == HISTORY_BATCH).isEmpty():
+        # The active days are written last, so without them an earlier load was cut short and is repeated.
+        if self.history is not None and self.table("active_days").where(F.col("batch") == HISTORY_BATCH).isEmpty():
             self._load_history()
         self._ready = True
 
@@ -213,9 +213,9 @@ class FeedPipeline:
             "user_id", "item_id", "rating", "epoch_s", F.lit(None).cast("bigint").alias("event_id"),
             epoch_day("epoch_s").alias("day"), F.lit(HISTORY_BATCH).cast("bigint").alias("batch"),
         )
-        # Range-partitioned on (day, item) so each file covers a span of days
-        # and a busy day is split by movie ranges across several tasks.
-        _write_batch(merged.repartitionByRange("day", "item_id"), self.path("history"), ("day",))
+        # Range-partitioned so each file covers a span of days, and a busy day,
+        # or one movie's share of it, is split across several tasks.
+        _write_batch(merged.repartitionByRange("day", "item_id", "user_id"), self.path("history"), ("day",))
         daily = self._daily_sums(enrich.enrich_ratings(h, self.movies), HISTORY_BATCH)
         _write_batch(daily.repartitionByRange("day", "item_id"), self.path("daily_sums"), ("day",))
         self._write_active_days(HISTORY_BATCH)
@@ -339,7 +339,8 @@ class FeedPipeline:
         ).withColumn("hot_score", decay_score("votes", "age_hours", self.gravity))
         ranked = top_k_per_group(per_item, ["hour_start"], score_order("hot_score"), self.hot_k)
         out = ranked.select("hour_start", "item_id", "hot_score", "rank", F.lit(batch_id).cast("bigint").alias("batch"))
-        _write_batch(out, self.path("hot_lists"))
+        # One list per hour: an hour that is ranked again replaces its earlier list.
+        _write_batch(out, self.path("hot_lists"), partition="hour_start")
 
     def close_open_hours(self, final_batch: int) -> None:
         """Publish every hour not published yet, when the feed is known to be complete."""

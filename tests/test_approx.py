@@ -25,15 +25,10 @@ def test_distinct_raters_within_bounds(spark, data_root):
     assert all(abs(r["est_users"] - r["exact"]) <= math.ceil(0.10 * r["exact"]) for r in both)
 
 
-def test_genre_share_within_bounds(spark, data_root):
+def test_genre_share_counts_every_row(spark, data_root):
     e = _enriched(spark, data_root)
     exact = {r["genre"]: r["share_pct"] for r in profile.genre_distribution(e).collect()}
-    for fraction in (1.0, 0.5):
-        est = {r["genre"]: r["share_pct"] for r in approx.approx_genre_share(e, fraction).collect()}
-        assert set(est) <= set(exact)
-        for g, share in exact.items():
-            if share >= 0.5 and fraction == 1.0:
-                assert abs(est[g] - share) <= 0.02 * share
+    assert {r["genre"]: r["share_pct"] for r in approx.approx_genre_share(e).collect()} == exact
 
 
 def test_heavy_items_within_bounds(spark, data_root):
