@@ -402,7 +402,7 @@ class FeedPipeline:
         return self.table("late").drop("batch")
 
     def hot_lists(self) -> DataFrame:
-        return self.table("hot_lists").drop("batch")
+        return self.table("hot_lists").select("hour_start", "item_id", "hot_score", "rank")
 
     def _latest(self, table: str) -> DataFrame:
         t = self.table(table)
