@@ -1,7 +1,7 @@
 """Normal form of free-text tags.
 
-Spark has no Unicode normalisation function, so this one expression runs in
-Python, as an Arrow-batched pandas UDF (one call per batch, not per row).
+Built-in functions handle ASCII tags. Spark has no Unicode normalisation
+function, so the others go through an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The ASCII characters that str.split() takes for white space.
+_ASCII_SPACE = r"[\x09-\x0D\x1C-\x20]+"
+
+
 def normalize_tag_text(tag: str) -> str:
     """NFC, trim, collapse inner white space to one space, full lower-casing."""
     return " ".join(unicodedata.normalize("NFC", tag).split()).lower()
@@ -38,4 +42,7 @@ _normal_form = _make_normal_form_udf()
 
 def tag_normal_form(tag: Column | str) -> Column:
     """The tag's normal form; null stays null and a blank tag becomes ``''``."""
-    return _normal_form(F.col(tag) if isinstance(tag, str) else tag)
+    tag = F.col(tag) if isinstance(tag, str) else tag
+    ascii_only = F.octet_length(tag) == F.length(tag)
+    simple = F.lower(F.trim(F.regexp_replace(tag, _ASCII_SPACE, " ")))
+    return F.when(ascii_only, simple).otherwise(_normal_form(F.when(~ascii_only, tag)))

@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import bounded_broadcast
+
+# Event ids up to this many are broadcast to pick their deliveries.
+BROADCAST_EVENTS = 2_000_000
+
 FEED_HOT_START = 1704304800  # 2024-01-03 18:00 UTC
 
 EVENT_COLUMNS = ("event_id", "user_id", "item_id", "rating", "epoch_s", "received_at")
@@ -25,6 +30,19 @@ def earliest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("event_id").agg(*payload, F.min("received_at").alias("received_at")).select(*EVENT_COLUMNS)
 
 
+def earliest_deliveries_between(feed: DataFrame, start: int, seconds: int) -> DataFrame:
+    """The earliest deliveries with an event time in ``[start, start + seconds)``.
+
+    The time filter reaches the scan and finds the events that may qualify; only
+    their deliveries are then aggregated. The filter applies again to the
+    result, as a redelivery may carry another time than the first one.
+    """
+    within = (F.col("epoch_s") >= F.lit(start)) & (F.col("epoch_s") < F.lit(start + seconds))
+    ids = feed.where(within).select("event_id").distinct()
+    own = feed.join(bounded_broadcast(ids, BROADCAST_EVENTS), "event_id", "left_semi")
+    return earliest_deliveries(own).where(within)
+
+
 def combined_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """The rating history plus one rating row per distinct feed event."""
     cols = ["user_id", "item_id", "rating", "epoch_s"]

@@ -20,20 +20,36 @@ from pyspark.sql import functions as F
 CATALOGUE_BROADCAST_MAX_ROWS = 250_000
 
 _checked: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-_checked_files: dict[tuple[tuple[str, ...], int], bool] = {}
+_checked_files: dict[tuple, bool] = {}
+# Tables of more files than this are counted each time instead of looking up the state of every file.
+_MOST_FILES = 32
+
+
+def _file_versions(df: DataFrame) -> tuple[tuple[str, int, int], ...]:
+    """Name, length and modification time of each input file; empty for many files or none."""
+    files = sorted(df.inputFiles())
+    if len(files) > _MOST_FILES:
+        return ()
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    found = []
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(found)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows. A DataFrame read from files is
-    counted once per set of input files and bound, so every query of a session
-    over the same catalogue files shares one count; other DataFrames are
-    counted once per object.
+    counted once per plan, bound and state of its files, so every query of a
+    session over the same catalogue shares one count, and a replaced file is
+    counted anew; other DataFrames are counted once per object.
     """
-    files = tuple(sorted(df.inputFiles()))
+    files = _file_versions(df)
     if files:
-        key = (files, max_rows)
+        key = (df.semanticHash(), files, max_rows)
         if key not in _checked_files:
             _checked_files[key] = df.limit(max_rows + 1).count() <= max_rows
         return _checked_files[key]

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import decay_score, genre_labels, hour_start, label_count
+from reelrank.functions.calendar import SECONDS_PER_DAY
 from reelrank.functions.scores import DEFAULT_GRAVITY, bad_share_pct
 from reelrank.operators.ranking import score_order, sort_by_score, top_k, top_k_per_group
 from reelrank.sources.workspace import shared_root
@@ -55,9 +56,19 @@ def latest_active_days(enriched: DataFrame, n: int = WEEK_DAYS) -> DataFrame:
     )
 
 
+def _week_start(enriched: DataFrame, n_days: int) -> Column:
+    """The time of the first labelled rating on the ``n_days`` latest active days, as a scalar subquery.
+
+    Every labelled rating from then on is on an active day, since days without
+    ratings are skipped. Null without such ratings.
+    """
+    per_day = _labelled(enriched).where(F.col("day").isNotNull()).groupBy("day").agg(F.min("epoch_s").alias("first"))
+    return per_day.orderBy(F.col("day").desc()).limit(n_days).agg(F.min("first")).scalar()
+
+
 def _week_rows(enriched: DataFrame, n_days: int) -> DataFrame:
-    days = latest_active_days(enriched, n_days)
-    return _labelled(enriched).join(F.broadcast(days), "day", "left_semi")
+    """Labelled ratings of the active days; the time filter reaches the Parquet scan."""
+    return _labelled(enriched).where(F.col("epoch_s") >= _week_start(enriched, n_days))
 
 
 def weekly_scores(enriched: DataFrame, n_days: int = WEEK_DAYS, genre_weighted: bool = True) -> DataFrame:
@@ -142,17 +153,15 @@ def weekly_top_with_gate(
     bad_at_most: float = BAD_AT_MOST,
     max_bad_pct: float = MAX_BAD_PCT,
 ) -> DataFrame:
-    """Rule 1's list with Rule 2's ``passes`` flag, from one scan of the history.
+    """Rule 1's list with Rule 2's ``passes`` flag, from one aggregation of the history.
 
-    One aggregation per movie holds both the weekly sum (over rows on an
-    active day, marked by a join with the broadcast day list) and the
-    all-time gate counts, so the history is read once for both rules. The
-    aggregation is keyed by movie, which the catalogue bounds, and partial
-    aggregation absorbs hot movies. Equal to ``gate_flags(weekly_top_rated(e), e)``.
+    A first pass over the times finds the active days. The second one holds,
+    per movie, both the weekly sum and the all-time gate counts. It is keyed
+    by movie, which the catalogue bounds, and partial aggregation absorbs hot
+    movies. Equal to ``gate_flags(weekly_top_rated(e), e)``.
     """
-    days = latest_active_days(enriched, n_days).withColumn("_active", F.lit(True))
-    rows = _labelled(enriched).join(F.broadcast(days), "day", "left")
-    active = F.col("_active").isNotNull()
+    rows = _labelled(enriched).withColumn("_active", F.col("epoch_s") >= _week_start(enriched, n_days))
+    active = F.col("_active")
     per_item = rows.groupBy("item_id").agg(
         F.sum(F.when(active, F.col("rating") * label_count("genres"))).alias("week_rating"),
         F.count(F.when(active, F.lit(1))).alias("_week_rows"),
@@ -226,14 +235,26 @@ def weekly_top_by_genre(enriched: DataFrame, n_days: int = WEEK_DAYS, k: int = G
     explode runs over one row per movie instead of one per rating. A repeated
     label contributes the movie's sum twice, as two label rows would.
     """
-    per_item = _week_rows(enriched, n_days).groupBy("item_id", "genres").agg(F.sum("rating").alias("item_sum"))
+    return _top_by_genre(_week_rows(enriched, n_days), "week_rating", k)
+
+
+def genre_cold_start_top(enriched: DataFrame, k: int = GENRE_K) -> DataFrame:
+    """Per genre label, the ``k`` movies with the greatest rating sum of all time.
+
+    The fallback list for users without recent ratings; rows without a time count too.
+    """
+    return _top_by_genre(_labelled(enriched), "rating_sum", k)
+
+
+def _top_by_genre(rows: DataFrame, score: str, k: int) -> DataFrame:
+    per_item = rows.groupBy("item_id", "genres").agg(F.sum("rating").alias("item_sum"))
     per_genre = (
         per_item.select("item_id", F.explode(genre_labels("genres")).alias("genre"), "item_sum")
         .groupBy("genre", "item_id")
-        .agg(F.sum("item_sum").alias("week_rating"))
+        .agg(F.sum("item_sum").alias(score))
     )
-    ranked = top_k_per_group(per_genre, ["genre"], score_order("week_rating"), k)
-    return ranked.select("genre", "item_id", "week_rating", "rank")
+    ranked = top_k_per_group(per_genre, ["genre"], score_order(score), k)
+    return ranked.select("genre", "item_id", score, "rank")
 
 
 def as_of_active_days(days: DataFrame, first: dt.date, last: dt.date, n_days: int = WEEK_DAYS) -> DataFrame:
@@ -275,14 +296,19 @@ def weekly_top_as_of(
 
     For each D only rows on or before D count. Each needed day is summed per
     movie once; the (as-of, day) pairs (at most ``n_days`` per as-of date) are
-    broadcast onto those daily sums and re-summed per as-of date.
+    broadcast onto those daily sums and re-summed per as-of date. Both passes
+    are bounded in ``epoch_s`` too, a day wider than UTC days to fit any time
+    zone, so that the scan skips files of other times.
     """
-    labelled = _labelled(enriched).where(F.col("day").isNotNull())
+    end = (last - dt.date(1970, 1, 1)).days + 2
+    labelled = _labelled(enriched).where(F.col("day").isNotNull() & (F.col("epoch_s") < F.lit(end * SECONDS_PER_DAY)))
     days = labelled.select("day").distinct()
     pairs = as_of_active_days(days, first, last, n_days)
     needed = pairs.select("day").distinct()
+    start = pairs.agg((F.unix_date(F.min("day")).cast("long") - 1) * SECONDS_PER_DAY).scalar()
     daily = (
-        labelled.join(F.broadcast(needed), "day", "left_semi")
+        labelled.where(F.col("epoch_s") >= start)
+        .join(F.broadcast(needed), "day", "left_semi")
         .groupBy("day", "item_id")
         .agg(F.sum(F.col("rating") * label_count("genres")).alias("day_rating"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import approx, cleaning, enrich, feed, profile, recall, tags
+from reelrank.operators import approx, audience, cleaning, enrich, feed, profile, recall, tags
 from reelrank.plans import jobs, sql_rules
 from reelrank.sources.tables import load_tables
 from reelrank.sources.workspace import output_folder
@@ -90,6 +90,11 @@ def weekly_top_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return recall.weekly_top_by_genre(_enriched(spark, folder))
 
 
+def genre_cold_start_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre label, the 50 best movies of the whole history."""
+    return recall.genre_cold_start_top(_enriched(spark, folder))
+
+
 def weekly_top_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 1 as computed on each day of December 2023."""
     return recall.weekly_top_as_of(_enriched(spark, folder))
@@ -101,6 +106,17 @@ def recall_candidate_union(spark: SparkSession, folder: str) -> DataFrame:
     return recall.recall_candidate_union(recall.weekly_top_with_gate(e), recall.hourly_hot(e))
 
 
+def user_recall_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's 20 best movies of the quality-gated list that the user has not rated."""
+    return audience.user_recall_lists(quality_gated_top(spark, folder), load_tables(spark, folder).ratings)
+
+
+def recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each recall list of the history covers the ratings of the feed that follows it."""
+    t = load_tables(spark, folder)
+    return audience.recall_backtest(recall_candidate_union(spark, folder), feed.earliest_deliveries(t.feed), t.movies)
+
+
 def date_range_top(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 movies by plain rating sum from 2023-06-01 up to 2023-06-08."""
     return profile.date_range_top(_enriched(spark, folder))
@@ -201,11 +217,6 @@ def approx_heavy_items(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_heavy_items(_enriched(spark, folder))
 
 
-def _feed_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return enrich.enrich_ratings(feed.earliest_deliveries(t.feed), t.movies)
-
-
 def _combined_enriched(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     combined = feed.combined_ratings(t.ratings, feed.earliest_deliveries(t.feed))
@@ -214,7 +225,9 @@ def _combined_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_hot_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 3 on the feed's deduplicated events for 2024-01-03 18:00 UTC."""
-    return recall.hourly_hot(_feed_enriched(spark, folder), start=feed.FEED_HOT_START)
+    t = load_tables(spark, folder)
+    events = feed.earliest_deliveries_between(t.feed, feed.FEED_HOT_START, recall.HOUR_SECONDS)
+    return recall.hourly_hot(enrich.enrich_ratings(events, t.movies), start=feed.FEED_HOT_START)
 
 
 def weekly_top_refresh(spark: SparkSession, folder: str) -> DataFrame:

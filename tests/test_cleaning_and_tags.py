@@ -1,4 +1,5 @@
-from reelrank.functions.text import normalize_tag_text
+from reelrank.functions.text import normalize_tag_text, tag_normal_form
+from reelrank.functions.text import normalize_tag_text, tag_normal_form
 from reelrank.operators import cleaning, tags
 from tests import rows
 from tests.rows import T0
@@ -99,3 +100,10 @@ def test_tag_counts_and_top_tags(spark):
     assert counts == {"dark hero": (3, 2, 1), "noir": (2, 1, 2)}
     top = [tuple(r) for r in tags.top_tags_per_item(t, rows.movies(spark, MOVIES), k=1).collect()]
     assert top == [(1, "dark hero", 3, 1)]
+
+
+def test_ascii_and_other_tags_share_one_normal_form(spark):
+    texts = ["  Slow\t\x0bBurn ", "A\x1cB\x1f", "", " \r\n", " Café  NOIR ", "\x00x", None]
+    df = spark.createDataFrame([(t,) for t in texts], "tag string").coalesce(1)
+    got = [r[0] for r in df.select(tag_normal_form("tag")).collect()]
+    assert got == [None if t is None else normalize_tag_text(t) for t in texts]

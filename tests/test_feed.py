@@ -1,7 +1,7 @@
 import datetime as dt
 
 from reelrank import schemas
-from reelrank.operators.feed import combined_ratings, earliest_deliveries
+from reelrank.operators.feed import combined_ratings, earliest_deliveries, earliest_deliveries_between
 from tests import rows
 from tests.rows import T0
 
@@ -34,3 +34,18 @@ def test_combined_ratings_add_one_row_per_event(spark):
         spark.createDataFrame([(9, 2, 2, 5.0, T0, _ts(5)), (9, 2, 2, 5.0, T0, _ts(50))], schemas.FEED)
     )
     assert combined_ratings(history, events).count() == 3
+
+
+def test_hour_of_the_feed_uses_earliest_deliveries_of_any_time(spark):
+    # Made-up deliveries: event 1 first carried a time outside the hour, event 2 one inside it.
+    feed = spark.createDataFrame(
+        [
+            (1, 5, 7, 2.0, T0 - 1, _ts(10)),
+            (1, 5, 7, 2.0, T0, _ts(20)),
+            (2, 5, 7, 3.0, T0 + 3599, _ts(10)),
+            (2, 5, 7, 3.0, T0 + 3600, _ts(20)),
+        ],
+        schemas.FEED,
+    )
+    got = earliest_deliveries_between(feed, T0, 3600)
+    assert [(r["event_id"], r["epoch_s"]) for r in got.collect()] == [(2, T0 + 3599)]

@@ -2,7 +2,10 @@
 
 import os
 
+from reelrank.operators import enrich, recall
 from reelrank.plans import queries
+from tests import rows
+from tests.rows import DAY, T0
 
 
 def plan(df) -> str:
@@ -50,3 +53,31 @@ def test_broadcast_only_within_the_size_bound(spark):
         assert over.count() == under.count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def rows_scanned(df) -> int:
+    """Rows that the Parquet scans of a plan read when it ran, those of its subqueries aside."""
+
+    def scanned(node) -> int:
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return scanned(node.plan())
+        below = node.children()
+        return sum(scanned(below.apply(i)) for i in range(below.size()))
+
+    return scanned(df._jdf.queryExecution().executedPlan())
+
+
+def test_weekly_sums_read_only_the_end_of_a_history_laid_out_by_time(spark, scratch):
+    history = spark.range(0, 200_000, numPartitions=1).selectExpr(
+        "id user_id", "1L item_id", "4.0D rating", f"{T0}L + floor(id / 1000) * {DAY} epoch_s"
+    )
+    history.write.option("maxRecordsPerFile", 10_000).parquet(f"{scratch}/history")
+    enriched = enrich.enrich_ratings(spark.read.parquet(f"{scratch}/history"), rows.movies(spark, [(1, "t", "Drama")]))
+    top = recall.weekly_top_rated(enriched)
+    assert [tuple(r) for r in top.collect()] == [(1, 28_000.0)]
+    assert rows_scanned(top) == 10_000
