@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelrank.llm.storage import stored
+from reelrank.llm.storage import partitions, stored
 
 #: Byte-level split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -169,7 +169,7 @@ def pack_pieces(pieces: DataFrame, length: int) -> DataFrame:
     ring = Window.partitionBy("block").orderBy("island")
     everyone = Window.partitionBy("block")
     for _ in range(EPOCHS):
-        spread = islands.repartition("block", "island")
+        spread = islands.repartition(partitions(islands), "block", "island")  # a given number isn't merged by size
         islands = stored(spread.mapInPandas(epoch, "block long, sizes array<int>, island int, own array<int>, bins int"), "islands")
         islands = islands.withColumn("guest", F.coalesce(F.lag("own").over(ring), F.last("own").over(everyone)))
     best = islands.groupBy("block").agg(F.min_by("own", F.struct("bins", "island")).alias("places"))
