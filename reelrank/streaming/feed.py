@@ -8,9 +8,10 @@ order. Each micro-batch runs through ``foreachBatch``, which:
    the events already accepted on the same event days (only those day
    partitions of the event table are read);
 3. appends the accepted events, enriched with catalogue and calendar columns;
-4. splits them into on-time and too-late events for their hour's hot list,
-   keeps per-hour partial sums of the on-time ones, and publishes an hour's
-   top list once the arrival clock passes the hour's deadline;
+4. sets apart the events that are too late for their hour's hot list, keeps
+   partial sums per five minutes, and publishes the top list of each one-hour
+   window, one starting every five minutes, once the arrival clock passes the
+   window's deadline;
 5. adds the batch's genre counts and per-day movie sums, and republishes the
    running genre distribution and the weekly top list.
 
@@ -40,6 +41,8 @@ from reelrank.operators.joins import catalogue_keys, join_catalogue
 from reelrank.operators.ranking import score_order, top_k_per_group
 
 LATENESS_SECONDS = 7200
+# A hot list covers an hour, and a new one starts every five minutes.
+WINDOW_SECONDS, STEP_SECONDS = 3600, 300
 HISTORY_BATCH = -1
 MICROS = 1_000_000
 
@@ -67,9 +70,10 @@ LATE = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
-HOUR_PARTIALS = T.StructType(
+SLOT_PARTIALS = T.StructType(
     [
-        T.StructField("hour_start", T.LongType()),
+        T.StructField("slot_start", T.LongType()),
+        T.StructField("first_window", T.LongType()),
         T.StructField("item_id", T.LongType()),
         T.StructField("votes", T.DoubleType()),
         T.StructField("first_epoch_s", T.LongType()),
@@ -80,6 +84,7 @@ HOUR_PARTIALS = T.StructType(
 HOT_LISTS = T.StructType(
     [
         T.StructField("hour_start", T.LongType()),
+        T.StructField("window_start", T.LongType()),
         T.StructField("item_id", T.LongType()),
         T.StructField("hot_score", T.DoubleType()),
         T.StructField("rank", T.IntegerType()),
@@ -127,7 +132,7 @@ TABLE_SCHEMAS = {
     "quarantine": QUARANTINE,
     "enriched": ENRICHED,
     "late": LATE,
-    "hour_partials": HOUR_PARTIALS,
+    "slot_partials": SLOT_PARTIALS,
     "hot_lists": HOT_LISTS,
     "clock": CLOCK,
     "genre_partials": GENRE_PARTIALS,
@@ -283,7 +288,13 @@ class FeedPipeline:
         return self.table("enriched").where(F.col("batch") == F.lit(batch_id))
 
     def _deadline_us(self) -> F.Column:
-        return (F.col("hour_start") + F.lit(3600 + self.lateness)) * F.lit(MICROS)
+        return (F.col("hour_start") + F.lit(WINDOW_SECONDS + self.lateness)) * F.lit(MICROS)
+
+    def _first_open_window(self) -> F.Column:
+        """Start of the first window whose deadline is after the event's arrival."""
+        closed_us = F.unix_micros("received_at") - F.lit((WINDOW_SECONDS + self.lateness) * MICROS)
+        step_us = F.lit(STEP_SECONDS * MICROS)
+        return ((closed_us - F.pmod(closed_us, step_us) + step_us) / F.lit(MICROS)).cast("bigint")
 
     def _hot_lists(self, enriched: DataFrame, batch: DataFrame, batch_id: int) -> None:
         received_us = F.unix_micros("received_at")
@@ -294,9 +305,15 @@ class FeedPipeline:
             F.lit(batch_id).cast("bigint").alias("batch"),
         )
         _write_batch(late, self.path("late"))
+        # An event is in every window from 55 minutes before its slot up to the
+        # slot's own, but for those that had closed when it arrived.
+        slotted = enriched.withColumns(
+            {"slot_start": F.col("epoch_s") - F.pmod("epoch_s", F.lit(STEP_SECONDS)), "_open": self._first_open_window()}
+        )
         partials = (
-            enriched.where(on_time)
-            .groupBy("hour_start", "item_id")
+            slotted.where(F.col("_open") <= F.col("slot_start"))
+            .withColumn("first_window", F.greatest("_open", F.col("slot_start") - F.lit(WINDOW_SECONDS - STEP_SECONDS)))
+            .groupBy("slot_start", "first_window", "item_id")
             .agg(
                 F.sum("rating").alias("votes"),
                 F.min("epoch_s").alias("first_epoch_s"),
@@ -304,9 +321,9 @@ class FeedPipeline:
             )
             .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        _write_batch(partials, self.path("hour_partials"), ("hour_start",))
+        _write_batch(partials, self.path("slot_partials"), ("slot_start",))
         # The arrival clock: the latest delivery seen so far. Deliveries arrive
-        # in order, so an hour whose deadline the clock has passed is closed.
+        # in order, so a window whose deadline the clock has passed is closed.
         before = self._prior("clock", batch_id).agg(F.max("clock_us")).first()[0]
         latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         seen = [v for v in (before, latest) if v is not None]
@@ -314,39 +331,48 @@ class FeedPipeline:
         if after is not None:
             clock = self.spark.createDataFrame([(after, batch_id)], CLOCK)
             _write_batch(clock, self.path("clock"))
-        self._publish_hours(batch_id, before, after)
+            self._publish_windows(batch_id, before, after)
 
-    def _publish_hours(self, batch_id: int, before: int | None, after: int | None) -> None:
-        """Rank the hours whose deadline falls in ``(before, after]`` microseconds.
+    def _publish_windows(self, batch_id: int, before: int | None, after: int | None) -> None:
+        """Rank the windows whose deadline falls in ``(before, after]`` microseconds; None sets no bound.
 
-        The deadline bounds become literal bounds on ``hour_start``, which
-        reach the Parquet scan as pushed filters.
+        Lists are replaced by the hour that their windows start in, so a partly
+        published hour is ranked again from its first window. The bounds become
+        literal bounds on ``slot_start``, which reach the Parquet scan as pushed filters.
         """
-        partials = self.table("hour_partials").where(F.col("batch") <= F.lit(batch_id))
-        offset = 3600 + self.lateness
-        if after is None:
-            closing = partials.where(F.lit(False))
-        else:
-            closing = partials.where(F.col("hour_start") <= F.lit(after // MICROS - offset))
-            if before is not None:
-                closing = closing.where(F.col("hour_start") > F.lit(before // MICROS - offset))
-        self._write_hot(closing, batch_id)
-
-    def _write_hot(self, partials: DataFrame, batch_id: int) -> None:
-        per_item = partials.groupBy("hour_start", "item_id").agg(
-            F.sum("votes").alias("votes"),
-            ((F.max("last_epoch_s") - F.min("first_epoch_s")) / F.lit(3600.0)).alias("age_hours"),
-        ).withColumn("hot_score", decay_score("votes", "age_hours", self.gravity))
-        ranked = top_k_per_group(per_item, ["hour_start"], score_order("hot_score"), self.hot_k)
-        out = ranked.select("hour_start", "item_id", "hot_score", "rank", F.lit(batch_id).cast("bigint").alias("batch"))
-        # One list per hour: an hour that is ranked again replaces its earlier list.
+        slots = self.table("slot_partials").where(F.col("batch") <= F.lit(batch_id))
+        window = F.explode(F.sequence("first_window", "slot_start", F.lit(STEP_SECONDS).cast("bigint")))
+        closing = F.lit(True)
+        if before is not None:
+            first = before // MICROS - WINDOW_SECONDS - self.lateness + 1
+            first -= first % 3600
+            slots = slots.where(F.col("slot_start") >= F.lit(first))
+            closing = F.col("window_start") >= F.lit(first)
+        if after is not None:
+            last = after // MICROS - WINDOW_SECONDS - self.lateness
+            slots = slots.where(F.col("slot_start") < F.lit(last + WINDOW_SECONDS))
+            closing = closing & (F.col("window_start") <= F.lit(last))
+        per_item = (
+            slots.withColumn("window_start", window)
+            .where(closing)
+            .groupBy("window_start", "item_id")
+            .agg(
+                F.sum("votes").alias("votes"),
+                ((F.max("last_epoch_s") - F.min("first_epoch_s")) / F.lit(3600.0)).alias("age_hours"),
+            )
+            .withColumn("hot_score", decay_score("votes", "age_hours", self.gravity))
+        )
+        ranked = top_k_per_group(per_item, ["window_start"], score_order("hot_score"), self.hot_k)
+        out = ranked.select(
+            hour_start("window_start").alias("hour_start"), "window_start", "item_id", "hot_score", "rank",
+            F.lit(batch_id).cast("bigint").alias("batch"),
+        )
         _write_batch(out, self.path("hot_lists"), partition="hour_start")
 
     def close_open_hours(self, final_batch: int) -> None:
-        """Publish every hour not published yet, when the feed is known to be complete."""
-        published = self.table("hot_lists").select("hour_start").distinct()
-        remaining = self.table("hour_partials").join(published, "hour_start", "left_anti")
-        self._write_hot(remaining, final_batch)
+        """Publish every window that is still open, when the feed is known to be complete."""
+        clock = self.table("clock").agg(F.max("clock_us")).first()[0]
+        self._publish_windows(final_batch, clock, None)
 
     def _genre_counts(self, enriched: DataFrame, batch_id: int) -> None:
         per_text = enriched.where(F.col("genres").isNotNull()).groupBy("genres").agg(F.count(F.lit(1)).alias("n"))
@@ -402,7 +428,13 @@ class FeedPipeline:
         return self.table("late").drop("batch")
 
     def hot_lists(self) -> DataFrame:
-        return self.table("hot_lists").select("hour_start", "item_id", "hot_score", "rank")
+        """The hot list of each clock hour."""
+        on_the_hour = self.table("hot_lists").where(F.col("window_start") == F.col("hour_start"))
+        return on_the_hour.select("hour_start", "item_id", "hot_score", "rank")
+
+    def rolling_hot_lists(self) -> DataFrame:
+        """The hot list of each one-hour window, one starting every five minutes."""
+        return self.table("hot_lists").select("window_start", "item_id", "hot_score", "rank")
 
     def _latest(self, table: str) -> DataFrame:
         t = self.table(table)

@@ -1,11 +1,12 @@
 """What the jobs write, and where."""
 
-import glob
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.operators import cleaning
 from reelrank.plans import queries
 from reelrank.sources.csv import read_movies_csv, read_ratings_csv, read_tags_csv
@@ -75,11 +76,33 @@ def test_history_load_resumes_after_a_stop(spark, scratch, monkeypatch, stop_aft
     assert pipeline.table("active_days").count() == 2
 
 
-def test_an_hour_ranked_again_replaces_its_list(spark, scratch):
-    pipeline = FeedPipeline(spark, scratch, movies(spark, [(1, "A", "Drama")]))
+def test_rolling_lists_equal_brute_force_also_when_the_feed_goes_on_after_closing(spark, scratch):
+    start = T0 - T0 % 3600
+    # Made-up events: the third one arrives after the deadline of some of its windows, the last one after all of them.
+    events = [
+        (1, 5, 1, 4.0, start + 100, 160),
+        (2, 6, 1, 5.0, start + 3500, 3560),
+        (3, 7, 1, 3.0, start + 1000, 11_300),
+        (4, 7, 2, None, start + 3600, 11_300),
+        (5, 8, 1, 2.0, start + 200, 11_400),
+    ]
+    rows = [(*e[:5], dt.datetime.fromtimestamp(start + e[5], tz=dt.timezone.utc)) for e in events]
+    pipeline = FeedPipeline(spark, scratch, movies(spark, [(1, "A", "Drama"), (2, "B", "War")]))
     pipeline.prepare()
-    columns = "hour_start long, item_id long, votes double, first_epoch_s long, last_epoch_s long"
-    for batch, votes in ((1, 5.0), (2, 9.0)):
-        pipeline._write_hot(spark.createDataFrame([(T0, 1, votes, T0, T0)], columns), batch)
-    assert pipeline.hot_lists().count() == 1
-    assert glob.glob(os.path.join(scratch, "hot_lists", "hour_start=*"))
+    for batch, part in enumerate((rows[:2], rows[2:])):
+        pipeline.process_batch(spark.createDataFrame(part, schemas.FEED), batch)
+        pipeline.close_open_hours(batch + 1)
+
+    expected = {}
+    for window in range(start - 3600, start + 7200, 300):
+        for item in (1, 2):
+            seen = [e for e in events if e[2] == item and window <= e[4] < window + 3600 and start + e[5] < window + 10_800]
+            votes = [e[3] for e in seen if e[3] is not None]
+            age = (max(e[4] for e in seen) - min(e[4] for e in seen)) / 3600 if seen else 0
+            if seen:
+                expected[window, item] = pytest.approx((sum(votes) - 1) / (age + 2) ** 1.8) if votes else None
+    found = pipeline.rolling_hot_lists().collect()
+    assert len(found) == len(expected)
+    assert {(r["window_start"], r["item_id"]): r["hot_score"] for r in found} == expected
+    hourly = {(r["hour_start"], r["item_id"]) for r in pipeline.hot_lists().collect()}
+    assert hourly == {(start, 1), (start + 3600, 2)}
