@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.sampling import labelled_sample
+from reelrank.llm.near_duplicates import shingle_sets
+from reelrank.llm.sampling import class_counts, labelled_sample
+from reelrank.llm.storage import stored
 
 #: Letters of other scripts, digits and signs, each above the letter it stands for.
 LOOKALIKES = str.maketrans(
@@ -32,6 +34,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "sore loser", "class clown
 _INVISIBLE = re.compile("[\\u00ad\\u0300-\\u036f\\u200b-\\u200f\\u2060\\ufeff]+")
 _WORD = re.compile(r"[^\W\d_]+")
 STEM = (4, 8)
+#: An entry's toxic documents must be less likely by chance than e to this negative power.
+EVIDENCE = 5
 
 
 class _Folding(dict):
@@ -98,15 +102,30 @@ def _curve_inputs(weights: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(weights)), np.log1p(weights)])
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` with one document of nearly each group of copies, told by the least hash of its five-word shingles.
+
+    Otherwise the harmless words of a toxic document that was copied often would enter the lexicon.
+    """
+
+    def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(key=[int(s[0].view(np.int64)) if len(s) else 0 for s in shingle_sets(frame["text"].tolist(), 5)])
+
+    return sample.mapInPandas(keyed, "doc_id long, text string, label int, key long").dropDuplicates(["label", "key"]).drop("key")
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, entries: int = 5_000) -> ToxicityModel:
     """Learn the lexicon and the score's curve from ``labels`` (``doc_id``, ``toxic``).
 
     About ``per_class`` documents of each class are read. The lexicon holds at
     most ``entries`` words and word stems, each in three toxic documents at
-    least and far likelier there. A stem needs three different endings.
+    least and far likelier there. A stem needs three different endings. Copies
+    count once.
     """
     sample, totals = labelled_sample(docs, labels, "toxic", per_class)
-    sampled = {k: min(v, per_class) for k, v in totals.items()}
+    sample = stored(without_copies(sample), "toxicity-sample")
+    sampled = class_counts(sample, "label")
     if not sampled.get(1) or not sampled.get(0):
         return ToxicityModel({}, (3.0 if sampled.get(1) else -3.0, 0.0, 0.0))
 
@@ -129,7 +148,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4_
         .select(F.concat("stem", F.lit("*")).alias("word"), "toxic", "clean")
     )
     odds = F.log((F.col("toxic") + 0.5) / sampled[1]) - F.log((F.col("clean") + 0.5) / sampled[0])
-    strong = counted.unionByName(stems).withColumn("weight", odds).where("toxic >= 3 and weight > 2.5 and toxic > 8 * clean")
+    chance = F.lit(sampled[1] / (sampled[0] + sampled[1]))
+    evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) / chance)
+    strong = counted.unionByName(stems).withColumn("weight", odds).where("toxic >= 3 and weight > 2.5 and toxic > 8 * clean").where(evidence > EVIDENCE)
     lexicon: dict[str, float] = {}
     for row in strong.orderBy(F.desc("toxic"), "word").limit(entries).toPandas().sort_values("word", key=lambda w: w.str.len()).itertuples():
         word = row.word.rstrip("*")

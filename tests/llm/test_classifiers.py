@@ -100,3 +100,14 @@ def test_quality_learns_passages_from_document_labels(spark):
     assert len(found) > 15
     assert sum((r.score >= 0.5) == ((r.doc_id - 1) % 3 != 0) for r in found) / len(found) > 0.9
     assert model.attention(None).tolist() == [1.0]
+
+
+def test_harmless_words_of_a_copied_toxic_document_stay_out_of_the_lexicon(spark):
+    # One toxic document, made up for the test, stands in the corpus thirty times with small changes.
+    copied = prose("en", 150, 1) + " velvet lantern blockhead " + prose("en", 150, 2)
+    texts = [prose("en", 80, i) + (" blockhead" if i % 4 == 0 else "") for i in range(120)] + [f"{copied} {i}" for i in range(30)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", F.coalesce(F.col("text").contains("blockhead"), F.lit(False)).cast("int").alias("toxic"))
+    model = toxicity.train_toxicity_model(docs, labels)
+    assert any("blockhead".startswith(word.rstrip("*")) for word in model.lexicon)
+    assert not any(harmless.startswith(word.rstrip("*")) for word in model.lexicon for harmless in ("velvet", "lantern"))
