@@ -84,5 +84,5 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The four best piece segmentations of every document, in digest form."""
+    """The four best piece segmentations of every document."""
     return segmentation.segment_documents(read(spark, folder, "documents"))

@@ -14,13 +14,14 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.llm.textbytes import in_batches, powers
 
@@ -61,7 +62,7 @@ class Pieces:
         # Units that no piece reaches over, the shorter ones if the vocabulary allows.
         self.unit = _RUNS if all(map(_RUNS.fullmatch, self.score)) else _WORDS
         self.bytes = {int(self.names[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        self.spelling = [name.replace(SPACE, " ").encode() for name in self.names]
+        self.spelling = [b"" if model.is_control(i) else self.names[i].replace(SPACE, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.spelling[i] = bytes([value])
         self.rare = min(s for s, _ in self.score.values()) - 5
@@ -208,8 +209,20 @@ class Pieces:
 
     def segment(self, text: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a whole text, best first."""
-        parts, combined = self.search(self.units(text), n)
-        return [(score, tuple(chain.from_iterable(changed.get(i, p) for i, p in enumerate(parts)))) for score, changed in combined]
+        return [(score, tuple(ids)) for score, ids in self.encode(self.units(text), n)]
+
+    def encode(self, units: list[str], n: int) -> list[tuple[float, array]]:
+        """The ``n`` best segmentations of a text that is given by its units, best first."""
+        parts, combined = self.search(units, n)
+        best = array("i", chain.from_iterable(parts))
+        starts = list(accumulate(map(len, parts), initial=0))
+        found = []
+        for score, changed in combined:
+            ids = best[:]
+            for i in sorted(changed, reverse=True):  # from the end, so that earlier places stay
+                ids[starts[i] : starts[i + 1]] = array("i", changed[i])
+            found.append((score, ids))
+        return found
 
     def search(self, units: list[str], n: int) -> tuple[list[tuple[int, ...]], list[tuple[float, dict[int, tuple[int, ...]]]]]:
         """The best ids of each of a text's units, and for its ``n`` best segmentations the score and the units that differ.
@@ -232,8 +245,11 @@ class Pieces:
         return parts, combined
 
     def decode(self, ids: Iterable[int]) -> str:
-        """The text that ids stand for."""
-        return b"".join(map(self.spelling.__getitem__, ids)).decode()[1:]
+        """The text that ids stand for, without the space that begins every encoded text.
+
+        Bytes that form no character, as where ids were cut off, become U+FFFD.
+        """
+        return b"".join(map(self.spelling.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -259,30 +275,70 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+def _vocabulary(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def segment_documents(docs: DataFrame, vocabulary: str | None = None, n: int = 4) -> DataFrame:
     """The ``n`` best segmentations of every text, best first.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, a null
     text is empty. ``vocabulary`` is a SentencePiece model file, by default
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names. Returns
-    ``doc_id``, ``n_pieces`` and ``ids_crc32`` (little-endian unsigned 32-bit
-    ids) of the best segmentation, the ``scores`` of all found, and whether the
-    best one decodes to the text. Short texts may have fewer than ``n``.
+    ``doc_id``, the ``segmentations`` found, each with its ``score`` and piece
+    ``ids``, and of the best one ``n_pieces``, ``ids_crc32`` (little-endian
+    unsigned 32-bit ids) and whether it decodes to the text (``round_trip``).
+    Short texts may have fewer than ``n``.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = _vocabulary(vocabulary)
 
-    def segment(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = pieces(vocabulary)
-        for frame in frames:
-            rows = []
-            texts = frame["text"].tolist()
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
             for part in in_batches(texts):
-                units = [lattice.units(text or "") for text in texts[part]]
+                units = [lattice.units(text) for text in texts[part]]
                 lattice.learn(set().union(*units))
-                for doc_id, text, own in zip(frame["doc_id"].iloc[part], texts[part], units, strict=True):
-                    best, found = lattice.search(own, n)
-                    ids = array("I", chain.from_iterable(best))
-                    rows.append((doc_id, len(ids), zlib.crc32(ids.tobytes()), [s for s, _ in found], lattice.decode(ids) == (text or "")))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_pieces", "ids_crc32", "scores", "round_trip"]).astype({"doc_id": "Int64"})
+                rows, counts, scores, sizes, every = [], [0], [], [0], array("i")
+                for text, own in zip(texts[part], units, strict=True):
+                    found = lattice.encode(own, n)
+                    for score, ids in found:
+                        scores.append(score)
+                        every += ids
+                        sizes.append(len(every))
+                    counts.append(len(scores))
+                    best = found[0][1]
+                    rows.append((len(best), zlib.crc32(best), lattice.decode(best) == text))
+                ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(every, np.int32)))
+                segmentations = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), ids], ["score", "ids"])
+                columns = {
+                    "doc_id": batch.column("doc_id")[part],
+                    "segmentations": pa.ListArray.from_arrays(pa.array(counts, pa.int32()), segmentations),
+                }
+                columns |= dict(zip(("n_pieces", "ids_crc32", "round_trip"), map(pa.array, zip(*rows, strict=True)), strict=True))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, segmentations array<struct<score: double, ids: array<int>>>, n_pieces long, ids_crc32 long, round_trip boolean"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segment, schema)
+
+
+def decode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The text of every document that is given by its piece ids.
+
+    ``docs`` needs ``doc_id`` and ``ids``; other columns are ignored, and null
+    ids give a null text. ``vocabulary`` is as in ``segment_documents``.
+    Returns ``doc_id`` and ``text``. An id outside the vocabulary is an error.
+    """
+    vocabulary = _vocabulary(vocabulary)
 
-    return docs.select("doc_id", "text").mapInPandas(segment, "doc_id long, n_pieces long, ids_crc32 long, scores array<double>, round_trip boolean")
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = pieces(vocabulary)
+        for batch in batches:
+            texts = []
+            for ids in batch.column("ids").to_pylist():
+                if ids and not 0 <= min(ids) <= max(ids) < len(lattice.spelling):
+                    raise ValueError(f"piece ids must be from 0 to {len(lattice.spelling) - 1}, found {min(ids)} to {max(ids)}")
+                texts.append(None if ids is None else lattice.decode(ids))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())})
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(decode, "doc_id long, text string")

@@ -4,10 +4,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelrank.llm.packing import best_fit, evolve, pack_documents
-from reelrank.llm.segmentation import pieces, segment_documents
+from reelrank.llm.segmentation import decode_documents, pieces, segment_documents
 from reelrank.llm.sharding import OVERHEAD, best_fit_decreasing, shard_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -95,9 +96,26 @@ def test_segmentation_round_trip_of_odd_rows(spark):
     texts = [*ODD_TEXTS, " two  spaces ", prose("ru", 300, 1)]
     rows = segment_documents(documents(spark, texts), n=3).collect()
     assert len(rows) == len(texts) and all(r.round_trip for r in rows)
-    assert all(r.scores == sorted(r.scores, reverse=True) for r in rows)
+    scores = [[s.score for s in r.segmentations] for r in rows]
+    assert all(own == sorted(own, reverse=True) for own in scores)
     lattice = pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     together = dict(lattice.known)
     units = [u for u in lattice.units(texts[-1])]
     lattice.learn(set(units))
     assert all(np.allclose([lattice.known[u][0], lattice.known[u][2]], [lattice.best(u)[0], lattice.best(u)[2]]) for u in units), together
+
+
+def test_every_segmentation_has_ids_that_decode_to_the_text(spark):
+    texts = [*ODD_TEXTS, " two  spaces ", prose("de", 50, 2)]
+    found = segment_documents(documents(spark, texts), n=3)
+    lattice = pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for r in found.collect():
+        own = [tuple(s.ids) for s in r.segmentations]
+        assert own == [ids for _, ids in lattice.segment(texts[r.doc_id - 1] or "", 3)]
+        assert len(set(own)) == len(own) and (r.n_pieces, r.ids_crc32) == (len(own[0]), zlib.crc32(np.array(own[0], "<u4").tobytes()))
+    assert len(own) == 3
+    each = found.select("doc_id", F.explode("segmentations.ids").alias("ids"))
+    decoded = decode_documents(each).collect()
+    assert len(decoded) == each.count() and {r.doc_id for r in decoded} == set(range(1, len(texts) + 1))
+    assert all(r.text == (texts[r.doc_id - 1] or "") for r in decoded)
+    assert decode_documents(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>")).first().text is None
