@@ -16,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelrank.llm.storage import partitions, stored
+from reelrank.llm.textbytes import in_batches
 
 #: Byte-level split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,23 +48,37 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame
     """Each document's tokens with a closing ``END_ID``, cut into pieces of ``length`` if longer.
 
     The first piece takes the remainder, all others are full. Returns
-    ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+    ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` and ``ids_crc32``.
     """
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(vocabulary)
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
-                ends = range((len(ids) - 1) % length + 1, len(ids) + 1, length)
-                start = 0
-                for piece, end in enumerate(ends):
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-                    start = end
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for part in in_batches(texts):
+                rows, tokens, bounds, before = [], [], [0], 0
+                for doc_id, text in zip(batch.column("doc_id")[part].to_pylist(), texts[part], strict=True):
+                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<i4")
+                    start = 0
+                    for piece, end in enumerate(range((len(ids) - 1) % length + 1, len(ids) + 1, length)):
+                        rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+                        bounds.append(before + end)
+                        start = end
+                    tokens.append(ids)
+                    before += len(ids)
+                doc_ids, numbers, starts, lengths, checksums = zip(*rows, strict=True)
+                columns = {
+                    "doc_id": pa.array(doc_ids, pa.int64()),
+                    "piece": pa.array(numbers, pa.int32()),
+                    "start": pa.array(starts, pa.int64()),
+                    "length": pa.array(lengths, pa.int64()),
+                    "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(tokens))),
+                    "ids_crc32": pa.array(checksums, pa.int64()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 Bins = list[list[int]]
@@ -199,8 +215,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
     or empty text is its end token alone. ``vocabulary`` is a file of
     byte-level ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that
     ``TOKENIZER_DIR`` names. Returns one row per piece: ``doc_id``, ``piece``,
-    ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
-    Repeated rows are packed each.
+    ``start``, ``length``, its token ``ids``, ``ids_crc32`` (of the ids as
+    little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset``. A
+    sequence is the ids of its pieces by ``offset``. Repeated rows are packed
+    each.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_pieces(tokenised_pieces(docs, vocabulary, length), length)

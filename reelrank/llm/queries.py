@@ -47,8 +47,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of at most 1,024 tokens."""
-    return packing.pack_documents(read(spark, folder, "documents"))
+    """Where each document's pieces lie in training sequences of at most 1,024 tokens, with a checksum of their ids."""
+    return packing.pack_documents(read(spark, folder, "documents")).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
         for piece, r in enumerate(sorted(by_doc[doc_id], key=lambda r: r.piece)):
             own = ids[at : at + r.length]
             assert (r.piece, r.start, r.ids_crc32) == (piece, at, zlib.crc32(np.array(own, "<u4").tobytes()))
+            assert r.ids == own
             assert piece == 0 or r.length == 1_024
             at += r.length
         assert at == len(ids)
