@@ -22,8 +22,9 @@ from reelrank.llm.storage import stored
 from reelrank.llm.textbytes import TextBatch, in_batches, mix, powers
 from reelrank.operators.joins import bounded_broadcast
 
-BANDS, ROWS = 32, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 256
+#: The most pairs, as a share of those exactly at the threshold, that may have no band in common.
+MISSED = 0.0003
 # Scale of the registers: value k stands for minima near RATE * BASE ** -k.
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
 
@@ -82,10 +83,20 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.clip(level, 0, TOP).astype(np.uint16)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each row."""
-    bands = registers.reshape(len(registers), BANDS, ROWS).astype(np.uint64) + np.uint64(1)
-    return mix(bands @ powers(ROWS + 1)[1:] + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+def band_size(percent: int) -> int:
+    """The most registers a band can have if at most ``MISSED`` of the pairs at ``percent`` similarity are to share none.
+
+    Larger bands give fewer false candidates.
+    """
+    fitting = (k for k in range(REGISTERS, 1, -1) if (1 - (percent / 100) ** k) ** (REGISTERS // k) <= MISSED)
+    return next(fitting, 1)
+
+
+def band_keys(registers: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key for each band of ``size`` registers of each row; registers left over are in none."""
+    count = REGISTERS // size
+    bands = registers[:, : count * size].reshape(len(registers), count, size).astype(np.uint64) + np.uint64(1)
+    return mix(bands @ powers(size + 1)[1:] + np.arange(count, dtype=np.uint64)).view(np.int64)
 
 
 def likely_similarity(registers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -162,8 +173,12 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
 
     Equal sets are merged first. Documents that share a band then form
     candidate groups; a group too large for one task is dealt into blocks, and
-    each pair of blocks is compared, so no pair is lost.
+    each pair of blocks is compared, so no pair of a group is lost. A pair just
+    at the threshold shares no band with a probability of at most ``MISSED``
+    (0.02 % at 80 percent, 0.004 % at 85; more only below 4 percent), and more
+    similar pairs more rarely. It is then linked only through other documents.
     """
+    size = band_size(percent)
     docs = docs.select("doc_id", "text")
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +187,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
             for part in in_batches(texts, 1 << 22):
                 sets = shingle_sets(texts[part], words)
                 full = [s for s in sets if len(s)]
-                keys = iter(band_keys(sketches(full)) if full else [])
+                keys = iter(band_keys(sketches(full), size) if full else [])
                 yield pd.DataFrame(
                     {
                         "doc_id": frame["doc_id"].iloc[part],

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from reelrank.llm.components import components
-from reelrank.llm.near_duplicates import drop_near_duplicates, likely_similarity, near_duplicate_classes, sketches
+from reelrank.llm.near_duplicates import REGISTERS, band_keys, band_size, drop_near_duplicates, likely_similarity, near_duplicate_classes, sketches
 from tests.llm.rows import ODD_TEXTS, documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -79,3 +79,13 @@ def test_components_of_chains_stars_and_loops(spark):
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {3: 3, 4: 3} | {i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 540)}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_pairs_at_the_threshold_share_a_band():
+    rng = np.random.RandomState(1)
+    for percent in (70, 80, 85, 90):
+        one = rng.randint(0, 60_000, (20_000, REGISTERS)).astype(np.uint16)
+        other = np.where(rng.random_sample(one.shape) < percent / 100, one, one + np.uint16(1))
+        size = band_size(percent)
+        apart = (band_keys(one, size) != band_keys(other, size)).all(1).sum()
+        assert apart <= 20  # of 20,000; six are expected at most
