@@ -79,18 +79,22 @@ def _compare(queries: DataFrame, base: DataFrame, k: int) -> DataFrame:
     def best(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         columns = {"query_id": [], "vec_id": [], "score": []}
         if len(asked) and len(found):
+            found = found.sort_values("id")
             ids = found["id"].to_numpy()
+            firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))  # where each id's rows begin
             vectors = np.stack(found["vector"].to_list()).astype(np.float64)
             norms = np.sqrt((vectors * vectors).sum(1))
             for query, vector in zip(asked["query"], asked["asked"], strict=True):
                 vector = np.asarray(vector, np.float64)
                 rough = vectors @ vector / norms / np.sqrt((vector * vector).sum())
                 rough[ids == query] = -np.inf
-                few = min(k, len(ids))
-                near = np.flatnonzero((rough >= np.partition(rough, -few)[-few] - 1e-9) & (rough > -np.inf))
+                each = np.maximum.reduceat(rough, firsts)
+                few = min(k, len(each))
+                near = np.flatnonzero((rough >= np.partition(each, -few)[-few] - 1e-9) & (rough > -np.inf))
                 # Row by row, so that equal vectors get equal scores wherever they stand.
                 score = (vectors[near] * vector).sum(1) / (norms[near] * np.sqrt((vector * vector).sum()))
-                order = np.lexsort([ids[near], -score])[:k]
+                order = np.lexsort([ids[near], -score])
+                order = order[np.sort(np.unique(ids[near][order], return_index=True)[1])][:k]  # the best row of each id
                 columns["query_id"].append(np.full(len(order), query))
                 columns["vec_id"].append(ids[near][order])
                 columns["score"].append(score[order])

@@ -68,6 +68,12 @@ def test_neighbours_of_few_and_odd_vectors(spark):
     assert nearest_neighbours(vectors(spark, []), F.lit(True)).count() == 0
 
 
+def test_a_repeated_row_takes_one_place_among_the_neighbours(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [1.0, 0.1])] * 9, *[(i, [1.0, 0.1 * i]) for i in range(2, 8)]]
+    found = nearest_neighbours(vectors(spark, rows), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rng = random.Random(5)
 
