@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import fingerprints, language_id, near_duplicates, neighbours, packing, quality, segmentation, sharding, toxicity, url_filter
+from reelrank.llm import (
+    filter_audit,
+    fingerprints,
+    language_id,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    segmentation,
+    sharding,
+    toxicity,
+    url_filter,
+)
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -86,3 +99,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The four best piece segmentations of every document."""
     return segmentation.segment_documents(read(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: how many each rule finds, a checksum of those, and all spans."""
+    docs = read(spark, folder, "documents")
+    model = secrets.secret_model(secrets.labelled_words(docs))
+    found = secrets.find_secrets(docs, model)
+    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    by_rule = secrets.spans_text(F.filter("found", lambda s: s["kind"] < 3))
+    return found.select("doc_id", *counts, F.sha2(by_rule, 256).alias("base_sha256"), secrets.spans_text(F.col("found")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in each of their 120 orders."""
+    return filter_audit.audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
