@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from reelrank import schemas
 from reelrank.functions import epoch_day
-from reelrank.operators import cleaning, enrich, profile, recall
+from reelrank.operators import audience, cleaning, enrich, profile, recall, taste
+from reelrank.operators.ranking import score_order, top_k_per_group
 from reelrank.sources.csv import read_movies_csv, read_ratings_csv, read_tags_csv
 from reelrank.sources.stage import read_stage, write_stage
 
@@ -160,3 +161,25 @@ def ratings_profile_job(
     write_stage(enrich.genre_fact(enriched), f"{out_root}/by_label", partition_by=["day"])
     write_stage(profile.date_range_top(enriched), f"{out_root}/date_range_top")
     return profile.genre_distribution(enriched)
+
+
+def rating_model_job(gated: DataFrame, ratings: DataFrame, movies: DataFrame, out_root: str) -> DataFrame:
+    """Learn users' tastes, rank each user's recall list by them, and test the predictions.
+
+    The model learns from every valid rating but each user's latest, which is
+    held out. Writes the model's tables, ``held_out`` (with predicted stars),
+    ``errors`` (the model's beside those of plain guesses) and ``user_lists``:
+    ``gated`` as a list for each user, the movies ranked by predicted stars.
+    Returns the held-out ratings with their predictions.
+    """
+    valid = cleaning.tag_rating_reasons(ratings, movies).where(F.col("reason").isNull())
+    write_stage(taste.hold_out_latest(cleaning.latest_rating_per_pair(valid)), f"{out_root}/ratings")
+    latest = ratings.sparkSession.read.parquet(f"{out_root}/ratings")
+    train = latest.where(~F.col("held_out"))
+    model = taste.fit_taste_model(train, out_root)
+    write_stage(model.predict(latest.where("held_out").select("user_id", "item_id", "rating")), f"{out_root}/held_out")
+    predicted = ratings.sparkSession.read.parquet(f"{out_root}/held_out")
+    write_stage(taste.prediction_errors(predicted, train), f"{out_root}/errors")
+    lists = model.predict(audience.user_recall_lists(gated, ratings).drop("rank"))
+    write_stage(top_k_per_group(lists, ["user_id"], score_order("predicted"), audience.USER_K), f"{out_root}/user_lists")
+    return predicted.select("user_id", "item_id", "rating", "predicted")

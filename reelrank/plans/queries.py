@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import approx, audience, cleaning, enrich, feed, profile, recall, tags
+from reelrank.operators import approx, audience, cleaning, enrich, feed, profile, recall, similar, tags
 from reelrank.plans import jobs, sql_rules
 from reelrank.sources.tables import load_tables
 from reelrank.sources.workspace import output_folder
@@ -111,6 +111,19 @@ def user_recall_lists(spark: SparkSession, folder: str) -> DataFrame:
     return audience.user_recall_lists(quality_gated_top(spark, folder), load_tables(spark, folder).ratings)
 
 
+def rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's latest rating beside the stars predicted from all earlier ones."""
+    t = load_tables(spark, folder)
+    return jobs.rating_model_job(quality_gated_top(spark, folder), t.ratings, t.movies, output_folder(spark, "rating_model", folder))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's ten most similar ones by who rated them and how."""
+    t = load_tables(spark, folder)
+    valid = cleaning.tag_rating_reasons(t.ratings, t.movies).where("reason IS NULL")
+    return similar.similar_movies(cleaning.latest_rating_per_pair(valid))
+
+
 def recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each recall list of the history covers the ratings of the feed that follows it."""
     t = load_tables(spark, folder)

@@ -5,8 +5,7 @@ order. Each micro-batch runs through ``foreachBatch``, which:
 
 1. quarantines deliveries with unknown movies or invalid stars;
 2. keeps each event once, as its earliest delivery, by an anti join against
-   the events already accepted on the same event days (only those day
-   partitions of the event table are read);
+   the accepted events with ids near those of the batch;
 3. appends the accepted events, enriched with catalogue and calendar columns;
 4. sets apart the events that are too late for their hour's hot list, keeps
    partial sums per five minutes, and publishes the top list of each one-hour
@@ -15,19 +14,23 @@ order. Each micro-batch runs through ``foreachBatch``, which:
 5. adds the batch's genre counts and per-day movie sums, and republishes the
    running genre distribution and the weekly top list.
 
-Exactly once: every table is partitioned by the micro-batch id and written
-with dynamic partition overwrite. Spark replays a batch with the same input
-files after a failure, and every read of earlier state is restricted to
-smaller batch ids, so a replay rewrites the same partitions with the same
-rows; nothing is lost or doubled however the job is stopped and restarted
-from its checkpoint.
+Exactly once: every table takes a micro-batch completely or not at all, and
+knows which ones it holds (``sources.segments``). Spark replays a batch with the
+same input files after a failure; the tables that hold it already skip it, and
+the others derive the same rows from those. So nothing is lost or doubled
+however the job is stopped and restarted from its checkpoint.
+
+Every few batches the tables are compacted, so a batch reads as few files after
+a year as on the first day.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,11 +42,15 @@ from reelrank.operators import enrich, recall
 from reelrank.operators.feed import earliest_deliveries
 from reelrank.operators.joins import catalogue_keys, join_catalogue
 from reelrank.operators.ranking import score_order, top_k_per_group
+from reelrank.sources.segments import SegmentTable
 
 LATENESS_SECONDS = 7200
 # A hot list covers an hour, and a new one starts every five minutes.
 WINDOW_SECONDS, STEP_SECONDS = 3600, 300
 HISTORY_BATCH = -1
+COMPACT_EVERY = 10
+# The ids of a batch are looked up among earlier ones in up to this many ranges.
+ID_RANGES = 64
 MICROS = 1_000_000
 
 EVENTS = T.StructType([*schemas.FEED.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
@@ -91,9 +98,8 @@ HOT_LISTS = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
-CLOCK = T.StructType([T.StructField("clock_us", T.LongType()), T.StructField("batch", T.LongType())])
-GENRE_PARTIALS = T.StructType(
-    [T.StructField("genre", T.StringType()), T.StructField("n_ratings", T.LongType()), T.StructField("batch", T.LongType())]
+CLOCK = T.StructType(
+    [T.StructField("before_us", T.LongType()), T.StructField("clock_us", T.LongType()), T.StructField("batch", T.LongType())]
 )
 GENRE_COUNTS = T.StructType(
     [
@@ -127,20 +133,19 @@ MERGED = T.StructType(
     ]
 )
 
-TABLE_SCHEMAS = {
-    "events": EVENTS,
-    "quarantine": QUARANTINE,
-    "enriched": ENRICHED,
-    "late": LATE,
-    "slot_partials": SLOT_PARTIALS,
-    "hot_lists": HOT_LISTS,
-    "clock": CLOCK,
-    "genre_partials": GENRE_PARTIALS,
-    "genre_counts": GENRE_COUNTS,
-    "daily_sums": DAILY_SUMS,
-    "active_days": ACTIVE_DAYS,
-    "weekly": WEEKLY,
-    "history": MERGED,
+#: Schema of each table, and the columns that it is sorted by for readers that filter on them.
+TABLES = {
+    "events": (EVENTS, ("event_id",)),
+    "quarantine": (QUARANTINE, ()),
+    "enriched": (ENRICHED, ("day",)),
+    "late": (LATE, ()),
+    "slot_partials": (SLOT_PARTIALS, ("slot_start",)),
+    "clock": (CLOCK, ()),
+    "genre_counts": (GENRE_COUNTS, ()),
+    "daily_sums": (DAILY_SUMS, ("day", "item_id")),
+    "active_days": (ACTIVE_DAYS, ("day",)),
+    "weekly": (WEEKLY, ()),
+    "history": (MERGED, ("day", "item_id")),
 }
 
 
@@ -152,20 +157,18 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, cluster_by: tuple[str, ...] = (), partition: str = "batch") -> None:
-    """Replace exactly the ``partition`` values present in ``df`` (dynamic overwrite).
+def _near_ids(events: DataFrame) -> Column:
+    """Whether ``event_id`` lies in one of the few ranges that hold the ids of ``events``.
 
-    Rows are sorted by ``cluster_by`` inside each file, so Parquet row-group
-    statistics let later reads filtered on those columns skip most of a file.
+    Ids follow time, so the ranges reach the Parquet scan and leave out most of
+    the files of a table sorted by id, whatever day a redelivery claims.
     """
-    if cluster_by:
-        df = df.sortWithinPartitions(partition, *cluster_by)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
+    if low is None:
+        return F.lit(False)
+    part = F.floor((F.col("event_id") - low) / ((high - low) // ID_RANGES + 1))
+    found = events.groupBy(part).agg(F.min("event_id"), F.max("event_id")).collect()
+    return reduce(or_, [F.col("event_id").between(first, last) for _, first, last in found])
 
 
 @dataclass
@@ -188,48 +191,45 @@ class FeedPipeline:
     week_k: int = recall.WEEKLY_K
     _ready: bool = field(default=False, init=False)
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def table(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+    def __post_init__(self) -> None:
+        self.tables = {
+            name: SegmentTable(self.spark, f"{self.root}/{name}", schema, sort_by) for name, (schema, sort_by) in TABLES.items()
+        }
 
-    def _prior(self, table: str, batch_id: int) -> DataFrame:
-        return self.table(table).where(F.col("batch") < F.lit(batch_id))
+    def table(self, table: str, batch: int | None = None) -> DataFrame:
+        """A table's rows as of now, of all batches or of one."""
+        return self.tables[table].read(batch)
 
     # -- set-up ---------------------------------------------------------------
 
     def prepare(self) -> None:
-        """Create empty tables, and load the history once if it is not loaded yet."""
-        if self._ready:
-            return
-        for name, schema in TABLE_SCHEMAS.items():
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("append").parquet(self.path(name))
-        # The active days are written last, so without them an earlier load was cut short and is repeated.
-        if self.history is not None and self.table("active_days").where(F.col("batch") == HISTORY_BATCH).isEmpty():
+        """Load the history once; a load that was cut short goes on where it stopped."""
+        if not self._ready and self.history is not None:
             self._load_history()
         self._ready = True
 
     def _load_history(self) -> None:
         """Copy the history into the merged table and its per-day movie sums (batch -1)."""
+        if self.tables["active_days"].version().holds(HISTORY_BATCH):
+            return
         h = self.history.select("user_id", "item_id", "rating", "epoch_s")
-        merged = h.select(
-            "user_id", "item_id", "rating", "epoch_s", F.lit(None).cast("bigint").alias("event_id"),
-            epoch_day("epoch_s").alias("day"), F.lit(HISTORY_BATCH).cast("bigint").alias("batch"),
-        )
+        merged = h.withColumns({"event_id": F.lit(None).cast("bigint"), "day": epoch_day("epoch_s")})
         # Range-partitioned so each file covers a span of days, and a busy day,
         # or one movie's share of it, is split across several tasks.
-        _write_batch(merged.repartitionByRange("day", "item_id", "user_id"), self.path("history"), ("day",))
-        daily = self._daily_sums(enrich.enrich_ratings(h, self.movies), HISTORY_BATCH)
-        _write_batch(daily.repartitionByRange("day", "item_id"), self.path("daily_sums"), ("day",))
-        self._write_active_days(HISTORY_BATCH)
+        self.tables["history"].append(merged.repartitionByRange("day", "item_id", "user_id"), HISTORY_BATCH)
+        daily = self._daily_sums(enrich.enrich_ratings(h, self.movies))
+        self.tables["daily_sums"].append(daily.repartitionByRange("day", "item_id"), HISTORY_BATCH)
+        self._add_active_days(HISTORY_BATCH)
 
-    def _write_active_days(self, batch_id: int) -> None:
+    def _add_active_days(self, batch_id: int) -> None:
         """Distinct days of one batch's per-day sums: one row per day, so choosing the
         latest active days never reads the sums themselves."""
-        days = self.table("daily_sums").where(F.col("batch") == F.lit(batch_id)).select("day").distinct()
-        _write_batch(days.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("active_days"), ("day",))
+        self.tables["active_days"].append(self.table("daily_sums", batch_id).select("day").distinct(), batch_id)
+
+    def compact(self) -> None:
+        """Compact every table that grows by batches."""
+        for table in self.tables.values():
+            table.compact()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the streaming job; with ``available_now`` it stops once the folder is drained."""
@@ -251,6 +251,8 @@ class FeedPipeline:
             self._weekly(enriched, batch_id)
         finally:
             batch.unpersist()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self.compact()
 
     def _quarantine(self, batch: DataFrame, batch_id: int) -> None:
         cols = list(schemas.FEED.fieldNames())
@@ -261,18 +263,16 @@ class FeedPipeline:
             .when(~is_valid_stars("rating"), F.lit("bad_rating"))
         )
         failing = known.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
-        _write_batch(failing.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("quarantine"))
+        self.tables["quarantine"].append(failing, batch_id)
 
     def _accept(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Events first seen in this batch, as their earliest delivery."""
-        earliest = earliest_deliveries(batch).withColumn("day", epoch_day("epoch_s"))
-        # The days a micro-batch touches are few; listing them lets the anti
-        # join read only those day partitions of the event table.
-        days = [r["day"] for r in earliest.select("day").distinct().collect() if r["day"] is not None]
-        prior_ids = self._prior("events", batch_id).where(F.col("day").isin(days)).select("event_id")
-        new = earliest.join(prior_ids, "event_id", "left_anti").withColumn("batch", F.lit(batch_id).cast("bigint"))
-        _write_batch(new.select(*EVENTS.fieldNames()), self.path("events"), ("day", "event_id"))
-        return self.table("events").where(F.col("batch") == F.lit(batch_id))
+        if not self.tables["events"].version().holds(batch_id):
+            earliest = earliest_deliveries(batch)
+            known = self.table("events").where(_near_ids(batch)).select("event_id")
+            new = earliest.join(known, "event_id", "left_anti").withColumn("day", epoch_day("epoch_s"))
+            self.tables["events"].append(new, batch_id)
+        return self.table("events", batch_id)
 
     def _enrich(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Accepted events of catalogued movies with title, genres, calendar keys and hour."""
@@ -282,10 +282,9 @@ class FeedPipeline:
             joined.select(*schemas.FEED.fieldNames(), "title", "genres", epoch_day("epoch_s").alias("day"))
             .withColumn("weekday", weekday_name("day"))
             .withColumn("hour_start", hour_start("epoch_s"))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        _write_batch(out.select(*ENRICHED.fieldNames()), self.path("enriched"))
-        return self.table("enriched").where(F.col("batch") == F.lit(batch_id))
+        self.tables["enriched"].append(out, batch_id)
+        return self.table("enriched", batch_id)
 
     def _deadline_us(self) -> F.Column:
         return (F.col("hour_start") + F.lit(WINDOW_SECONDS + self.lateness)) * F.lit(MICROS)
@@ -302,9 +301,8 @@ class FeedPipeline:
         late = enriched.where(~on_time).select(
             "event_id", "item_id", "epoch_s", "received_at", "hour_start",
             ((received_us - (F.col("hour_start") + F.lit(3600)) * F.lit(MICROS)) / F.lit(float(MICROS))).alias("late_s"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
         )
-        _write_batch(late, self.path("late"))
+        self.tables["late"].append(late, batch_id)
         # An event is in every window from 55 minutes before its slot up to the
         # slot's own, but for those that had closed when it arrived.
         slotted = enriched.withColumns(
@@ -319,19 +317,21 @@ class FeedPipeline:
                 F.min("epoch_s").alias("first_epoch_s"),
                 F.max("epoch_s").alias("last_epoch_s"),
             )
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        _write_batch(partials, self.path("slot_partials"), ("slot_start",))
+        self.tables["slot_partials"].append(partials, batch_id)
         # The arrival clock: the latest delivery seen so far. Deliveries arrive
         # in order, so a window whose deadline the clock has passed is closed.
-        before = self._prior("clock", batch_id).agg(F.max("clock_us")).first()[0]
-        latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        seen = [v for v in (before, latest) if v is not None]
-        after = max(seen) if seen else None
-        if after is not None:
-            clock = self.spark.createDataFrame([(after, batch_id)], CLOCK)
-            _write_batch(clock, self.path("clock"))
-            self._publish_windows(batch_id, before, after)
+        if not self.tables["clock"].version().holds(batch_id):
+            before = self.clock()
+            latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            after = max((us for us in (before, latest) if us is not None), default=None)
+            self.tables["clock"].replace(self.spark.createDataFrame([(before, after)], "before_us long, clock_us long"), batch_id)
+        for row in self.table("clock", batch_id).where(F.col("clock_us").isNotNull()).collect():
+            self._publish_windows(batch_id, row["before_us"], row["clock_us"])
+
+    def clock(self) -> int | None:
+        """The latest arrival seen so far, in microseconds."""
+        return self.table("clock").agg(F.max("clock_us")).first()[0]
 
     def _publish_windows(self, batch_id: int, before: int | None, after: int | None) -> None:
         """Rank the windows whose deadline falls in ``(before, after]`` microseconds; None sets no bound.
@@ -367,51 +367,41 @@ class FeedPipeline:
             hour_start("window_start").alias("hour_start"), "window_start", "item_id", "hot_score", "rank",
             F.lit(batch_id).cast("bigint").alias("batch"),
         )
-        _write_batch(out, self.path("hot_lists"), partition="hour_start")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_start").parquet(f"{self.root}/hot_lists")
 
     def close_open_hours(self, final_batch: int) -> None:
         """Publish every window that is still open, when the feed is known to be complete."""
-        clock = self.table("clock").agg(F.max("clock_us")).first()[0]
-        self._publish_windows(final_batch, clock, None)
+        self._publish_windows(final_batch, self.clock(), None)
 
     def _genre_counts(self, enriched: DataFrame, batch_id: int) -> None:
         per_text = enriched.where(F.col("genres").isNotNull()).groupBy("genres").agg(F.count(F.lit(1)).alias("n"))
         partial = (
             per_text.select(F.explode(genre_labels("genres")).alias("genre"), "n")
-            .groupBy("genre").agg(F.sum("n").alias("n_ratings"))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
-        )
-        _write_batch(partial, self.path("genre_partials"))
-        totals = self.table("genre_partials").where(F.col("batch") <= F.lit(batch_id)).groupBy("genre").agg(
-            F.sum("n_ratings").alias("n_ratings")
+            .select("genre", F.col("n").alias("n_ratings"))
         )
+        before = self.table("genre_counts").select("genre", "n_ratings")
+        totals = partial.unionByName(before).groupBy("genre").agg(F.sum("n_ratings").alias("n_ratings"))
         share = F.lit(100.0) * F.col("n_ratings") / F.sum("n_ratings").over(Window.partitionBy())
-        snapshot = totals.select("genre", "n_ratings", share.alias("share_pct"), F.lit(batch_id).cast("bigint").alias("batch"))
-        _write_batch(snapshot, self.path("genre_counts"))
+        self.tables["genre_counts"].replace(totals.select("genre", "n_ratings", share.alias("share_pct")), batch_id)
 
-    def _daily_sums(self, enriched: DataFrame, batch_id: int) -> DataFrame:
+    def _daily_sums(self, enriched: DataFrame) -> DataFrame:
         labelled = enriched.where(F.col("genres").isNotNull() & F.col("day").isNotNull())
         return labelled.groupBy("day", "item_id").agg(
             F.sum(F.col("rating") * label_count("genres")).alias("week_part")
-        ).select("item_id", "week_part", "day", F.lit(batch_id).cast("bigint").alias("batch"))
+        )
 
     def _weekly(self, enriched: DataFrame, batch_id: int) -> None:
         if self.history is None:
             return
-        _write_batch(self._daily_sums(enriched, batch_id), self.path("daily_sums"), ("day",))
-        self._write_active_days(batch_id)
-        active = self.table("active_days").where(F.col("batch") <= F.lit(batch_id))
-        latest = [r["day"] for r in active.select("day").distinct().orderBy(F.col("day").desc()).limit(self.week_days).collect()]
+        self.tables["daily_sums"].append(self._daily_sums(enriched), batch_id)
+        self._add_active_days(batch_id)
+        active = self.table("active_days").select("day").distinct()
+        latest = [r["day"] for r in active.orderBy(F.col("day").desc()).limit(self.week_days).collect()]
         # At most n_days dates: a literal filter the Parquet scan uses to skip
         # row groups of the day-sorted sums.
-        daily = self.table("daily_sums").where((F.col("batch") <= F.lit(batch_id)) & F.col("day").isin(latest))
-        week = daily.groupBy("item_id").agg(F.sum("week_part").alias("week_rating"))
-        top = week.orderBy(*score_order("week_rating")).limit(self.week_k)
-        _write_batch(top.withColumn("batch", F.lit(batch_id).cast("bigint")), self.path("weekly"))
-        merged = self.table("events").where(F.col("batch") == F.lit(batch_id)).select(
-            "user_id", "item_id", "rating", "epoch_s", "event_id", "day", "batch"
-        )
-        _write_batch(merged, self.path("history"), ("day",))
+        week = self.table("daily_sums").where(F.col("day").isin(latest)).groupBy("item_id").agg(F.sum("week_part").alias("week_rating"))
+        self.tables["weekly"].replace(week.orderBy(*score_order("week_rating")).limit(self.week_k), batch_id)
+        self.tables["history"].append(self.table("events", batch_id), batch_id)
 
     # -- results --------------------------------------------------------------
 
@@ -429,23 +419,22 @@ class FeedPipeline:
 
     def hot_lists(self) -> DataFrame:
         """The hot list of each clock hour."""
-        on_the_hour = self.table("hot_lists").where(F.col("window_start") == F.col("hour_start"))
+        on_the_hour = self._published().where(F.col("window_start") == F.col("hour_start"))
         return on_the_hour.select("hour_start", "item_id", "hot_score", "rank")
 
     def rolling_hot_lists(self) -> DataFrame:
         """The hot list of each one-hour window, one starting every five minutes."""
-        return self.table("hot_lists").select("window_start", "item_id", "hot_score", "rank")
+        return self._published().select("window_start", "item_id", "hot_score", "rank")
 
-    def _latest(self, table: str) -> DataFrame:
-        t = self.table(table)
-        last = t.agg(F.max("batch").alias("batch"))
-        return t.join(F.broadcast(last), "batch", "left_semi").drop("batch")
+    def _published(self) -> DataFrame:
+        self.spark.createDataFrame([], HOT_LISTS).write.mode("append").parquet(f"{self.root}/hot_lists")
+        return self.spark.read.schema(HOT_LISTS).parquet(f"{self.root}/hot_lists")
 
     def genre_distribution(self) -> DataFrame:
-        return self._latest("genre_counts")
+        return self.table("genre_counts").drop("batch")
 
     def weekly_top(self) -> DataFrame:
-        return self._latest("weekly")
+        return self.table("weekly").drop("batch")
 
     def merged_ratings(self) -> DataFrame:
         return self.table("history").select("user_id", "item_id", "rating", "epoch_s", "event_id")

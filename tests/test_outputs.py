@@ -10,6 +10,7 @@ from reelrank import schemas
 from reelrank.operators import cleaning
 from reelrank.plans import queries
 from reelrank.sources.csv import read_movies_csv, read_ratings_csv, read_tags_csv
+from reelrank.sources.segments import SegmentTable
 from reelrank.sources.tables import load_tables
 from reelrank.sources.workspace import output_folder
 from reelrank.streaming.feed import FeedPipeline
@@ -53,22 +54,20 @@ def test_validation_writes_both_outcomes_for_each_folder(spark, data_root):
 
 @pytest.mark.parametrize("stop_after", [1, 2])
 def test_history_load_resumes_after_a_stop(spark, scratch, monkeypatch, stop_after):
-    from reelrank.streaming import feed
-
     catalogue = movies(spark, [(1, "A", "Drama"), (2, "B", "War")])
     history = ratings(spark, [(1, 1, 4.0, T0), (2, 2, 3.0, T0 + DAY), (3, 1, 5.0, None)])
-    write, done = feed._write_batch, []
+    append, done = SegmentTable.append, []
 
-    def stopping(*args, **kwargs):
+    def stopping(*args):
         if len(done) == stop_after:
             raise InterruptedError
         done.append(1)
-        write(*args, **kwargs)
+        append(*args)
 
-    monkeypatch.setattr(feed, "_write_batch", stopping)
+    monkeypatch.setattr(SegmentTable, "append", stopping)
     with pytest.raises(InterruptedError):
         FeedPipeline(spark, scratch, catalogue, history).prepare()
-    monkeypatch.setattr(feed, "_write_batch", write)
+    monkeypatch.setattr(SegmentTable, "append", append)
     pipeline = FeedPipeline(spark, scratch, catalogue, history)
     pipeline.prepare()
     assert pipeline.merged_ratings().count() == 3
