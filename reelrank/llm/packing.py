@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from reelrank.llm.storage import partitions, stored
 from reelrank.llm.textbytes import in_batches
@@ -32,8 +33,14 @@ END_ID = 2
 #: Pieces that are packed together; more gain little, as the last sequence of each block is the only one that must stay open.
 BLOCK = 8_192
 ISLANDS, EPOCHS, POPULATION = 2, 2, 4
-#: Generations in an epoch, and the items they may handle instead where there are few.
-GENERATIONS, LEAST_ITEMS = 4, 10_000
+#: An epoch ends after so many generations that save no sequence.
+PATIENCE = 4
+
+
+@functools.cache
+def slow_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary in its JSON form, which lies beside the file of ranks."""
+    return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
 
 
 @functools.cache
@@ -44,6 +51,14 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The text's token ids."""
+    try:
+        return tokenizer(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its split pattern gives up on very long white space, which the slower library takes
+        return np.array(slow_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids)
+
+
 def tokenised_pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     """Each document's tokens with a closing ``END_ID``, cut into pieces of ``length`` if longer.
 
@@ -52,13 +67,12 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(vocabulary)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in in_batches(texts):
                 rows, tokens, bounds, before = [], [], [0], 0
                 for doc_id, text in zip(batch.column("doc_id")[part].to_pylist(), texts[part], strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<i4")
+                    ids = np.append(token_ids(text or "", vocabulary), END_ID).astype("<i4")
                     start = 0
                     for piece, end in enumerate(range((len(ids) - 1) % length + 1, len(ids) + 1, length)):
                         rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
@@ -145,11 +159,12 @@ def evolve(sizes: list[int], capacity: int, seed: int, guests: list[Bins]) -> Bi
         if len(population[-1]) == fewest:
             return population[-1]
     population.sort(key=lambda b: fitness(b, sizes, capacity), reverse=True)
-    for _ in range(max(GENERATIONS, LEAST_ITEMS // max(1, len(sizes)))):
-        if len(population[0]) == fewest:
-            break
+    idle = 0
+    while idle < PATIENCE and len(population[0]) > fewest:
+        before = len(population[0])
         children = [crossover(*rng.sample(population, 2), sizes, capacity, rng) for _ in range(POPULATION // 2)]
         population = sorted(population + children, key=lambda b: fitness(b, sizes, capacity), reverse=True)[:POPULATION]
+        idle = 0 if len(population[0]) < before else idle + 1
     return population[0]
 
 
@@ -214,7 +229,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     or empty text is its end token alone. ``vocabulary`` is a file of
     byte-level ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that
-    ``TOKENIZER_DIR`` names. Returns one row per piece: ``doc_id``, ``piece``,
+    ``TOKENIZER_DIR`` names; its JSON form must lie beside it. Returns one row per piece: ``doc_id``, ``piece``,
     ``start``, ``length``, its token ``ids``, ``ids_crc32`` (of the ids as
     little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset``. A
     sequence is the ids of its pieces by ``offset``. Repeated rows are packed

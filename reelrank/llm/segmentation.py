@@ -12,9 +12,8 @@ import math
 import os
 import re
 import zlib
-from array import array
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from collections.abc import Iterable, Iterator, Set
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -34,6 +33,8 @@ _LITERAL = "\udc81"
 #: Units whose lattice a Python process remembers.
 REMEMBERED = 600_000
 
+#: Texts of about this many characters are segmented at a time.
+TEXTS_TOGETHER = 1 << 22
 #: Units up to this many characters are segmented together.
 TOGETHER = 24
 _POWERS = powers(TOGETHER + 1)
@@ -67,15 +68,19 @@ class Pieces:
             self.spelling[i] = bytes([value])
         self.rare = min(s for s, _ in self.score.values()) - 5
         names = list(self.score)
-        keys = np.array([_prefix_hashes(np.array([list(map(ord, name))], np.uint32).T)[-1, 0] for name in names])
+        prefixes = [_prefix_hashes(np.array([list(map(ord, name))], np.uint32).T)[1:, 0] for name in names]
+        keys = np.array([own[-1] for own in prefixes])
         order = np.argsort(keys)
         self.longest = min(TOGETHER, max(map(len, names)))
         self.hashes = keys[order]
         self.hash_scores = np.array([self.score[x][0] for x in names])[order]
         self.hash_ids = np.array([self.score[x][1][0] for x in names], np.int32)[order]
-        self.filter = np.zeros(1 << 22, bool)
-        self.filter[keys >> _SHIFT] = True
+        # Bit 0: a piece may begin so; bit 1: it may be a piece.
+        self.filter = np.zeros(1 << 22, np.uint8)
+        self.filter[np.concatenate(prefixes) >> _SHIFT] = 1
+        self.filter[keys >> _SHIFT] = 3
         self.known: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.chosen: dict[tuple[str, int], list[Segmentation]] = {}
 
     def edges(self, unit: str) -> list[Edge]:
         """The lattice of a unit: from, to, score and ids of each piece, by where it begins."""
@@ -121,9 +126,9 @@ class Pieces:
         found = self.known[unit] = forward[-1], tuple(i for edge in reversed(path) for i in edge[3]), forward[-1] - second
         return found
 
-    def learn(self, units: set[str]) -> None:
+    def learn(self, units: Set[str]) -> None:
         """Remember ``best`` of many units, computed together for units of equal length."""
-        units = units.difference(self.known)
+        units = [unit for unit in units if unit not in self.known]
         if len(self.known) + len(units) > REMEMBERED:
             self.known.clear()
         by_size: dict[int, list[str]] = {}
@@ -139,39 +144,48 @@ class Pieces:
         codes = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), "<u4").reshape(n, size).T
         hashes = _prefix_hashes(codes)
         spelt = self.rare * (1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))
-        scores = np.full((size + 1, size + 1, n), -np.inf)
-        ids = np.full((size + 1, size + 1, n), -1, np.int32)
         forward, back = np.full((size + 1, n), -np.inf), np.zeros((size + 1, n), np.int64)
+        into = np.full((size + 1, n), -1, np.int32)  # the piece that ends the best way to each place
         forward[0] = 0
+        edges = []
         for a in range(size):
+            alive = rows
             for b in range(a + 1, min(size, a + self.longest) + 1):
-                key = hashes[b] - hashes[a] * _POWERS[b - a]
-                maybe = np.flatnonzero(self.filter[key >> _SHIFT])
+                key = hashes[b, alive] - hashes[a, alive] * _POWERS[b - a]
+                kind = self.filter[key >> _SHIFT]
+                maybe = np.flatnonzero(kind == 3)
                 at = np.minimum(np.searchsorted(self.hashes, key[maybe]), len(self.hashes) - 1)
                 hit = self.hashes[at] == key[maybe]
-                scores[a, b, maybe[hit]], ids[a, b, maybe[hit]] = self.hash_scores[at[hit]], self.hash_ids[at[hit]]
-                if b == a + 1:
-                    scores[a, b] = np.where(ids[a, b] < 0, spelt[a], scores[a, b])
-                through = forward[a] + scores[a, b]
-                better = through > forward[b]
-                forward[b, better], back[b, better] = through[better], a
-        used = np.zeros((size + 1, size + 1, n), bool)
+                own, score, ids = alive[maybe[hit]], self.hash_scores[at[hit]], self.hash_ids[at[hit]]
+                if b == a + 1:  # characters without a piece are spelt
+                    score_of, id_of = spelt[a].astype(float), np.full(n, -1, np.int32)
+                    score_of[own], id_of[own] = score, ids
+                    own, score, ids = rows, score_of, id_of
+                through = forward[a, own] + score
+                better = through > forward[b, own]
+                best = own[better]
+                forward[b, best], back[b, best], into[b, best] = through[better], a, ids[better]
+                edges.append((a, b, own, score))
+                alive = alive[kind > 0]
+                if not len(alive):
+                    break
+        passed = np.zeros((size + 1, n), bool)
         path, at = np.full((size, n), -2, np.int32), np.full(n, size)
         for step in range(size - 1, -1, -1):
             on = rows[at > 0]
             if not len(on):
                 break
-            before = back[at[on], on]
-            used[before, at[on], on] = True
-            path[step, on] = ids[before, at[on], on]
-            at[on] = before
+            place = at[on]
+            passed[place, on] = True
+            path[step, on] = into[place, on]
+            at[on] = back[place, on]
         onward, second = np.full((size + 1, n), -np.inf), np.full(n, -np.inf)
         onward[size] = 0
-        for a in range(size - 1, -1, -1):
-            for b in range(a + 1, min(size, a + self.longest) + 1):
-                rest = scores[a, b] + onward[b]
-                np.maximum(onward[a], rest, out=onward[a])
-                np.maximum(second, np.where(used[a, b], -np.inf, forward[a] + rest), out=second)
+        for a, b, own, score in reversed(edges):
+            rest = score + onward[b, own]
+            onward[a, own] = np.maximum(onward[a, own], rest)
+            used = passed[b, own] & (back[b, own] == a)
+            second[own] = np.maximum(second[own], np.where(used, -np.inf, forward[a, own] + rest))
         plain = ~(path == -1).any(0)  # the others spell a character in bytes
         steps = (path >= 0).sum(0).tolist()
         found = zip(units, plain.tolist(), forward[size].tolist(), path.T.tolist(), steps, (forward[size] - second).tolist(), strict=True)
@@ -209,40 +223,56 @@ class Pieces:
 
     def segment(self, text: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a whole text, best first."""
-        return [(score, tuple(ids)) for score, ids in self.encode(self.units(text), n)]
-
-    def encode(self, units: list[str], n: int) -> list[tuple[float, array]]:
-        """The ``n`` best segmentations of a text that is given by its units, best first."""
-        parts, combined = self.search(units, n)
-        best = array("i", chain.from_iterable(parts))
-        starts = list(accumulate(map(len, parts), initial=0))
-        found = []
-        for score, changed in combined:
-            ids = best[:]
-            for i in sorted(changed, reverse=True):  # from the end, so that earlier places stay
-                ids[starts[i] : starts[i + 1]] = array("i", changed[i])
-            found.append((score, ids))
-        return found
+        return [(score, tuple(ids.tolist())) for score, ids in next(self.encode([self.units(text)], n))]
 
-    def search(self, units: list[str], n: int) -> tuple[list[tuple[int, ...]], list[tuple[float, dict[int, tuple[int, ...]]]]]:
-        """The best ids of each of a text's units, and for its ``n`` best segmentations the score and the units that differ.
+    def encode(self, texts: list[list[str]], n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """The ``n`` best segmentations of each text, best first; a text is given by its units.
 
-        Its units are independent. Among the ``n`` best only the ``n - 1``
-        units whose second choice costs least can differ from the best.
+        A text's units are independent. Among the ``n`` best only the ``n - 1``
+        units whose second choice costs least can differ from the best. Each
+        distinct unit is looked up once, and numbers stand for it from there.
         """
-        known = self.known.get
-        best = [known(u) or self.best(u) for u in units]
-        total = sum(map(itemgetter(0), best))
-        parts = list(map(itemgetter(1), best))
-        combined: list[tuple[float, dict[int, tuple[int, ...]]]] = [(total, {})]
-        if n > 1:
-            costs = list(map(itemgetter(2), best))
-            for i in heapq.nsmallest(n - 1, range(len(costs)), costs.__getitem__):
-                if costs[i] < math.inf:
-                    choices = self.n_best(units[i], n)
+        distinct = dict.fromkeys(chain.from_iterable(texts))
+        self.learn(distinct.keys())
+        number = dict(zip(distinct, range(len(distinct)), strict=True))
+        units = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+        known = [self.known.get(unit) or self.best(unit) for unit in distinct]
+        unit_scores, unit_ids, unit_costs = zip(*known, strict=True) if known else ((), (), ())
+        scores, costs = np.array(unit_scores), np.array(unit_costs)
+        sizes = np.fromiter(map(len, unit_ids), np.int64, len(known))
+        pieces = np.fromiter(chain.from_iterable(unit_ids), np.int32, int(sizes.sum()))
+        first = np.cumsum(sizes) - sizes
+        end = 0
+        for text in texts:
+            own = units[end : end + len(text)]
+            end += len(text)
+            size = sizes[own]
+            starts = np.cumsum(size) - size
+            best = pieces[np.repeat(first[own] - starts, size) + np.arange(size.sum())]
+            combined: list[tuple[float, dict[int, tuple[int, ...]]]] = [(float(scores[own].sum()), {})]
+            cost = costs[own]
+            for i in np.argsort(cost, kind="stable")[: n - 1].tolist():
+                if cost[i] < math.inf:
+                    choices = self.choices(text[i], n)
                     joined = [(t + s - choices[0][0], {**changed, i: ids} if k else changed) for t, changed in combined for k, (s, ids) in enumerate(choices)]
                     combined = heapq.nlargest(n, joined, key=itemgetter(0))
-        return parts, combined
+            found = []
+            for score, changed in combined:
+                parts, at = [], 0
+                for i in sorted(changed):
+                    parts += [best[at : starts[i]], np.array(changed[i], np.int32)]
+                    at = starts[i] + size[i]
+                found.append((score, np.concatenate([*parts, best[at:]])))
+            yield found
+
+    def choices(self, unit: str, n: int) -> list[Segmentation]:
+        """``n_best``, remembered: common units are often those that cost least to change."""
+        found = self.chosen.get((unit, n))
+        if found is None:
+            if len(self.chosen) >= REMEMBERED // 10:
+                self.chosen.clear()
+            found = self.chosen[unit, n] = self.n_best(unit, n)
+        return found
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ids stand for, without the space that begins every encoded text.
@@ -296,20 +326,18 @@ def segment_documents(docs: DataFrame, vocabulary: str | None = None, n: int = 4
         lattice = pieces(vocabulary)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            for part in in_batches(texts):
+            for part in in_batches(texts, TEXTS_TOGETHER):
                 units = [lattice.units(text) for text in texts[part]]
-                lattice.learn(set().union(*units))
-                rows, counts, scores, sizes, every = [], [0], [], [0], array("i")
-                for text, own in zip(texts[part], units, strict=True):
-                    found = lattice.encode(own, n)
+                rows, counts, scores, every = [], [0], [], []
+                for text, found in zip(texts[part], lattice.encode(units, n), strict=True):
                     for score, ids in found:
                         scores.append(score)
-                        every += ids
-                        sizes.append(len(every))
+                        every.append(ids)
                     counts.append(len(scores))
                     best = found[0][1]
-                    rows.append((len(best), zlib.crc32(best), lattice.decode(best) == text))
-                ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(every, np.int32)))
+                    rows.append((len(best), zlib.crc32(best), lattice.decode(best.tolist()) == text))
+                sizes = np.cumsum([0, *map(len, every)])
+                ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(every)))
                 segmentations = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), ids], ["score", "ids"])
                 columns = {
                     "doc_id": batch.column("doc_id")[part],

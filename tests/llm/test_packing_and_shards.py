@@ -7,14 +7,14 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelrank.llm.packing import best_fit, evolve, pack_documents
+from reelrank.llm.packing import BLOCK, best_fit, evolve, pack_documents
 from reelrank.llm.segmentation import decode_documents, pieces, segment_documents
 from reelrank.llm.sharding import OVERHEAD, best_fit_decreasing, shard_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
-    texts = ODD_TEXTS + [prose("de", n, n) for n in (3, 90, 400, 2_000)]
+    texts = ODD_TEXTS + [prose("de", n, n) for n in (3, 90, 400, 2_000)] + [f"a{' ' * 2_000_000}b"]
     rows = pack_documents(documents(spark, texts)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -50,6 +50,12 @@ def test_evolution_keeps_every_piece_and_is_never_worse_than_best_fit():
     assert len(bins) <= len(best_fit([], list(range(199, -1, -1)), sizes, 100))
 
 
+def test_a_full_block_needs_at_most_one_sequence_more_than_its_tokens_fill():
+    rng = random.Random(8)
+    sizes = sorted(min(1_023, int(rng.lognormvariate(5.5, 1))) + 1 for _ in range(BLOCK))
+    assert len(evolve(sizes, 1_024, 0, [])) <= -(-sum(sizes) // 1_024) + 1
+
+
 def test_shards_are_even_whole_and_gapless(spark):
     texts = [*ODD_TEXTS, *[prose("en", 40 + i % 60, i) for i in range(1_500)], *["copied text"] * 200]
     rows = shard_documents(documents(spark, texts), shards=5).collect()
