@@ -7,10 +7,14 @@ lazy DataFrame with the query's documented columns. Nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reelrank.operators import approx, audience, cleaning, enrich, feed, profile, recall, similar, tags
+from reelrank.operators import activity, approx, audience, cleaning, enrich, feed, profile, recall, similar, tags
 from reelrank.plans import jobs, sql_rules
+from reelrank.sources.segments import SegmentTable
 from reelrank.sources.tables import load_tables
 from reelrank.sources.workspace import output_folder
 
@@ -124,6 +128,14 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_movies(cleaning.latest_rating_per_pair(valid))
 
 
+def raters_of_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: estimated distinct raters of the 1, 7, 30 and 365 days that end with it."""
+    t = load_tables(spark, folder)
+    table = SegmentTable(spark, output_folder(spark, f"daily_raters-{uuid.uuid4().hex}", folder), StructType.fromDDL(activity.DAILY_RATERS))
+    activity.store_daily_raters(t.ratings, t.movies, table)
+    return activity.active_raters(table.read())
+
+
 def recall_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each recall list of the history covers the ratings of the feed that follows it."""
     t = load_tables(spark, folder)

@@ -11,7 +11,8 @@ order. Each micro-batch runs through ``foreachBatch``, which:
    partial sums per five minutes, and publishes the top list of each one-hour
    window, one starting every five minutes, once the arrival clock passes the
    window's deadline;
-5. adds the batch's genre counts and per-day movie sums, and republishes the
+5. follows users' rating sessions and publishes each once it is over;
+6. adds the batch's genre counts and per-day movie sums, and republishes the
    running genre distribution and the weekly top list.
 
 Exactly once: every table takes a micro-batch completely or not at all, and
@@ -38,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank import schemas
 from reelrank.functions import epoch_day, genre_labels, hour_start, is_valid_stars, label_count, weekday_name
 from reelrank.functions.scores import DEFAULT_GRAVITY, decay_score
-from reelrank.operators import enrich, recall
+from reelrank.operators import activity, enrich, recall
 from reelrank.operators.feed import earliest_deliveries
 from reelrank.operators.joins import catalogue_keys, join_catalogue
 from reelrank.operators.ranking import score_order, top_k_per_group
@@ -133,6 +134,18 @@ MERGED = T.StructType(
     ]
 )
 
+OPEN_SESSIONS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("session_start", T.LongType()),
+        T.StructField("session_end", T.LongType()),
+        T.StructField("n_events", T.LongType()),
+        T.StructField("items", T.ArrayType(T.LongType())),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+SESSIONS = T.StructType([*OPEN_SESSIONS.fields[:4], T.StructField("n_items", T.LongType()), T.StructField("batch", T.LongType())])
+
 #: Schema of each table, and the columns that it is sorted by for readers that filter on them.
 TABLES = {
     "events": (EVENTS, ("event_id",)),
@@ -145,6 +158,9 @@ TABLES = {
     "daily_sums": (DAILY_SUMS, ("day", "item_id")),
     "active_days": (ACTIVE_DAYS, ("day",)),
     "weekly": (WEEKLY, ()),
+    "sessions": (SESSIONS, ("session_start",)),
+    "open_sessions": (OPEN_SESSIONS, ()),
+    "too_late": (EVENTS, ()),
     "history": (MERGED, ("day", "item_id")),
 }
 
@@ -247,6 +263,7 @@ class FeedPipeline:
             accepted = self._accept(batch, batch_id)
             enriched = self._enrich(accepted, batch_id)
             self._hot_lists(enriched, batch, batch_id)
+            self._sessions(accepted, batch_id)
             self._genre_counts(enriched, batch_id)
             self._weekly(enriched, batch_id)
         finally:
@@ -373,6 +390,26 @@ class FeedPipeline:
         """Publish every window that is still open, when the feed is known to be complete."""
         self._publish_windows(final_batch, self.clock(), None)
 
+    def _sessions(self, accepted: DataFrame, batch_id: int) -> None:
+        """Add the batch to the open sessions, and publish those that no event can reach any more.
+
+        Later events arrive after the clock, and count only if they arrive
+        within the lateness limit. So a session is over once the clock is that
+        far past the time at which its user counts as idle.
+        """
+        if self.tables["open_sessions"].version().holds(batch_id):
+            return
+        in_time = F.unix_micros("received_at") < (F.col("epoch_s") + self.lateness) * F.lit(MICROS)
+        self.tables["too_late"].append(accepted.where(~in_time), batch_id)
+        still_open = self.table("open_sessions").drop("batch")
+        sessions = activity.join_sessions(still_open.unionByName(activity.partial_sessions(accepted.where(in_time)))).persist()
+        try:
+            over = (F.col("session_end") + activity.IDLE_SECONDS + self.lateness) * F.lit(MICROS) <= F.lit(self.clock() or 0)
+            self.tables["sessions"].append(sessions.where(over).withColumn("n_items", F.size("items").cast("bigint")), batch_id)
+            self.tables["open_sessions"].replace(sessions.where(~over), batch_id)
+        finally:
+            sessions.unpersist()
+
     def _genre_counts(self, enriched: DataFrame, batch_id: int) -> None:
         per_text = enriched.where(F.col("genres").isNotNull()).groupBy("genres").agg(F.count(F.lit(1)).alias("n"))
         partial = (
@@ -426,6 +463,14 @@ class FeedPipeline:
         """The hot list of each one-hour window, one starting every five minutes."""
         return self._published().select("window_start", "item_id", "hot_score", "rank")
 
+    def rating_sessions(self, complete: bool = False) -> DataFrame:
+        """Users' sessions that are over; all of them, if the feed is known to be complete."""
+        sessions = self.table("sessions").drop("batch")
+        if complete:
+            still_open = self.table("open_sessions").withColumn("n_items", F.size("items").cast("bigint"))
+            sessions = sessions.unionByName(still_open.select(*sessions.columns))
+        return sessions
+
     def _published(self) -> DataFrame:
         self.spark.createDataFrame([], HOT_LISTS).write.mode("append").parquet(f"{self.root}/hot_lists")
         return self.spark.read.schema(HOT_LISTS).parquet(f"{self.root}/hot_lists")
