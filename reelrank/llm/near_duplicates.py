@@ -247,8 +247,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     classes = near_duplicate_classes(docs, words, percent)
     counted = classes.where("doc_id is not null").groupBy("doc_id", "component_id").count().where("doc_id != component_id or count > 1")
-    special = stored(counted.select(F.col("doc_id").alias("_doc_id"), F.expr("doc_id = component_id").alias("_first")), "duplicates")
-    here = docs["doc_id"] == F.col("_doc_id")
-    single = docs.join(bounded_broadcast(special, BROADCAST_IDS), here, "left_anti")
-    repeated = docs.join(bounded_broadcast(special.where("_first"), BROADCAST_IDS), here, "left_semi")
+    special = stored(counted.select("doc_id", F.expr("doc_id = component_id").alias("first")), "duplicates")
+    single = docs.join(bounded_broadcast(special, BROADCAST_IDS), "doc_id", "left_anti")
+    repeated = docs.join(bounded_broadcast(special.where("first"), BROADCAST_IDS), "doc_id", "left_semi")
     return single.unionByName(repeated.dropDuplicates(["doc_id"]))
