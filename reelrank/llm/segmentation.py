@@ -34,7 +34,7 @@ _LITERAL = "\udc81"
 REMEMBERED = 600_000
 
 #: Texts of about this many characters are segmented at a time.
-TEXTS_TOGETHER = 1 << 22
+TEXTS_TOGETHER = 1 << 21
 #: Units up to this many characters are segmented together.
 TOGETHER = 24
 _POWERS = powers(TOGETHER + 1)
