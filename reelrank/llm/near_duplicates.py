@@ -4,17 +4,17 @@ A document is the set of its distinct word shingles. Its sketch holds, for
 each of ``REGISTERS`` hash functions, the smallest hash over the set on an
 exponentially spaced scale. Equal registers are as likely as two sets are
 alike, so documents that agree on a whole band of registers become candidates.
-Within a group of candidates, the registers' joint likelihood picks the pairs
+Among the candidates of a band, the registers' joint likelihood picks the pairs
 worth confirming, and their full sets decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import components
@@ -31,7 +31,7 @@ BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
 _SEEDS = np.random.RandomState(7).randint(1, 1 << 31, (2, REGISTERS)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 #: The most a block of candidates holds, in documents and in shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1_000, 1_000_000
-#: Candidate ids up to this many are broadcast to pick their texts.
+#: Up to this many ids, or places of candidates, are broadcast to pick their texts.
 BROADCAST_IDS = 5_000_000
 #: How far below the threshold an estimate may fall: over five standard errors.
 SLACK = 0.12
@@ -171,12 +171,18 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     and stand alone. A repeated row is returned as often as it occurs, in the
     class of its text.
 
-    Equal sets are merged first. Documents that share a band then form
-    candidate groups; a group too large for one task is dealt into blocks, and
-    each pair of blocks is compared, so no pair of a group is lost. A pair just
-    at the threshold shares no band with a probability of at most ``MISSED``
-    (0.02 % at 80 percent, 0.004 % at 85; more only below 4 percent), and more
-    similar pairs more rarely. It is then linked only through other documents.
+    Equal sets are merged first. Each document is then compared with the
+    smallest one that it shares a band with, which joins most copies of one
+    text at a cost that grows with their number only. What is left are bands
+    whose documents are not all in one class yet: there, each document outside
+    the band's largest class is compared with all others of the band, in blocks
+    if they are too many for one task. Documents that share no band are never
+    compared, however long the chains between them.
+
+    A pair just at the threshold shares no band with a probability of at most
+    ``MISSED`` (0.02 % at 80 percent, 0.004 % at 85; more only below 4
+    percent), and more similar pairs more rarely. It is then linked only
+    through other documents.
     """
     size = band_size(percent)
     docs = docs.select("doc_id", "text")
@@ -201,42 +207,106 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     same_set = ["n_shingles", "sum_key", "mix_key"]
     described = stored(docs.mapInPandas(describe, "doc_id long, n_shingles long, sum_key long, mix_key long, bands array<long>"), "sketches")
     unique = stored(described.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "sets")
-    banded = unique.select(F.col("rep").alias("doc_id"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last")
-    candidates = components(banded.join(shared, "band").select("a", F.col("doc_id").alias("b")))
-    confirmed = components(_confirmed_links(docs, unique, candidates, words, percent))
-    classes = unique.join(confirmed, F.col("rep") == F.col("node"), "left").select(*same_set, F.coalesce("root", "rep").alias("component_id"))
+    links = _confirmed_links(docs, unique, words, percent)
+    classes = unique.join(components(links), F.col("rep") == F.col("node"), "left").select(*same_set, F.coalesce("root", "rep").alias("component_id"))
     return described.drop("bands").join(classes, same_set, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _confirmed_links(docs: DataFrame, unique: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the truly similar documents of each candidate group."""
-    members = candidates.join(unique, F.col("rep") == F.col("node")).select("node", "root", "n_shingles")
-    blocks = members.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+def _confirmed_links(docs: DataFrame, unique: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar documents that share a band."""
+    banded = unique.select(F.col("rep").alias("doc_id"), "n_shingles", F.explode("bands").alias("band"))
+    bands = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    banded = stored(banded.join(bands, "band").drop("last"), "bands")
+
+    def link_to_first(ids: np.ndarray, roots: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        first = sets[int(np.flatnonzero(ids == roots)[0])]
+        common = np.array([np.isin(s, first, assume_unique=True).sum() for s in sets])
+        total = np.array([len(s) for s in sets]) + len(first) - common
+        return np.where(100 * common >= percent * total, roots, ids)
+
+    def link_all(ids: np.ndarray, roots: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        return ids[linked_groups(sets, percent)]
+
+    near = stored(_compared(docs, _beside_first(banded), words, link_to_first), "near")
+    return near.union(_compared(docs, _across_classes(banded, components(near)), words, link_all))
+
+
+def _blocks(docs: Column, shingles: Column) -> Column:
+    """Into how many blocks so many documents with so many shingles are dealt."""
+    return F.ceil(F.greatest(docs / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _beside_first(banded: DataFrame) -> DataFrame:
+    """Places that bring each document together with the smallest one of all its bands."""
+    nearest = banded.groupBy("doc_id", "n_shingles").agg(F.min("first").alias("root")).where("doc_id != root")
+    groups = nearest.groupBy("root").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    others = nearest.join(groups, "root").select("doc_id", "root", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("low"))
+    firsts = groups.select(F.col("root").alias("doc_id"), "root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))
+    return others.union(firsts).withColumn("high", F.lit(0))
+
+
+def _across_classes(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """Places that bring together all documents of one band that are in different classes.
+
+    Bands with the same documents count once. The documents outside a band's
+    largest class are dealt into rows, all its documents into columns, and each
+    row meets each column.
+    """
+    labelled = stored(
+        banded.join(classes, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", "band", F.coalesce("root", "doc_id").alias("label")),
+        "labelled",
+    )
+    parts = labelled.groupBy("band", "label").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    )
+    mixed = (
+        parts.groupBy("band")
+        .agg(
+            F.max(F.struct("docs", "label", "shingles")).alias("largest"),
+            F.sum("docs").alias("docs"),
+            F.sum("shingles").alias("shingles"),
+            F.bit_xor("members").alias("members"),
+        )
+        .where("docs > largest.docs")
     )
-    members = stored(members.join(blocks, "root").select(F.col("node").alias("doc_id"), "root", "blocks"), "candidates")
-    texts = docs.join(bounded_broadcast(members, BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id"])
+    rows = _blocks(F.col("docs") - F.col("largest.docs"), F.col("shingles") - F.col("largest.shingles"))
+    sized = mixed.select("members", "docs", F.struct("band", F.col("largest.label").alias("main"), rows.alias("rows"), _blocks(F.col("docs"), F.col("shingles")).alias("columns")).alias("one"))
+    chosen = sized.groupBy("members", "docs").agg(F.min("one").alias("one")).select("one.*")
+    own = "pmod(xxhash64(doc_id, 1), rows)", "pmod(xxhash64(doc_id), columns)"
+    down = f"transform(sequence(0, rows - 1), i -> struct(i as low, int({own[1]}) as high))"
+    along = f"transform(sequence(0, columns - 1), i -> struct(int({own[0]}) as low, i as high))"
+    places = F.explode(F.expr(f"if(label = main, {down}, array_union({down}, {along}))"))
+    return labelled.join(chosen, "band").select("doc_id", F.col("band").alias("root"), places.alias("place")).select("doc_id", "root", "place.*")
+
+
+def _compared(
+    docs: DataFrame, placed: DataFrame, words: int, link: Callable[[np.ndarray, np.ndarray, list[np.ndarray]], np.ndarray]
+) -> DataFrame:
+    """Links ``a``, ``b`` that ``link`` finds among the documents of each place.
+
+    ``placed`` holds ``doc_id`` and a place: ``root``, ``low`` and ``high``. A
+    text is hashed once for all its places. ``link`` takes a place's ids, roots
+    and shingle sets and returns the id that each is linked to, or its own.
+    """
+    placed = stored(placed, "places")
+    places = placed.groupBy("doc_id").agg(F.collect_list(F.struct("root", "low", "high")).alias("places"))
+    if placed.count() <= BROADCAST_IDS:
+        places = F.broadcast(places)
+    texts = docs.join(places, "doc_id").dropDuplicates(["doc_id"])
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = shingle_sets(frame["text"].tolist(), words)
-            yield frame[["doc_id", "root", "blocks"]].assign(shingles=[s.tobytes() for s in sets])
-
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = (
-        texts.mapInPandas(hashed, "doc_id long, root long, blocks int, shingles binary")
-        .select("doc_id", "root", "shingles", own.alias("own"), other.alias("other"))
-        .select("doc_id", "root", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
+            yield frame[["doc_id", "places"]].assign(shingles=[s.tobytes() for s in sets])
 
-    def confirm(frame: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+    def linked(frame: pd.DataFrame) -> pd.DataFrame:
         ids = frame["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids[linked_groups(sets, percent)], "b": ids})
+        sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+        return pd.DataFrame({"a": link(ids, frame["root"].to_numpy(), sets), "b": ids})
 
-    return paired.groupBy("root", "low", "high").applyInPandas(confirm, "a long, b long").where("a != b")
+    hashes = texts.mapInPandas(hashed, "doc_id long, places array<struct<root: long, low: int, high: int>>, shingles binary")
+    spread = hashes.select("doc_id", "shingles", F.explode("places").alias("place")).select("doc_id", "shingles", "place.*")
+    return spread.groupBy("root", "low", "high").applyInPandas(linked, "a long, b long").where("a != b")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from reelrank.llm.components import components
-from reelrank.llm.near_duplicates import REGISTERS, band_keys, band_size, drop_near_duplicates, likely_similarity, near_duplicate_classes, sketches
+from reelrank.llm.near_duplicates import REGISTERS, band_keys, band_size, drop_near_duplicates, likely_similarity, linked_groups, near_duplicate_classes, sketches
 from tests.llm.rows import ODD_TEXTS, documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -89,3 +89,25 @@ def test_pairs_at_the_threshold_share_a_band():
         size = band_size(percent)
         apart = (band_keys(one, size) != band_keys(other, size)).all(1).sum()
         assert apart <= 20  # of 20,000; six are expected at most
+
+
+def template_pages(n, shared=62, own=38):
+    """Pages of one site: the same frame around texts of their own, so that two of them are about 45 % alike."""
+    rng = random.Random(3)
+    frame = " ".join(f"menu{i}" for i in range(shared))
+    return [f"{frame} " + " ".join(str(rng.randrange(10**9)) for _ in range(own)) for _ in range(n)]
+
+
+def test_pages_that_share_a_template_are_rarely_compared(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(sets, percent):
+        compared.add(len(sets) * (len(sets) - 1) // 2)
+        return linked_groups(sets, percent)
+
+    monkeypatch.setattr("reelrank.llm.near_duplicates.linked_groups", counted)
+    texts = template_pages(3_000)
+    copies = [f"{t} more" for t in texts[:20]]
+    rows = near_duplicate_classes(documents(spark, texts + copies), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i if i <= 3_000 else i - 3_000 for i in range(1, 3_021)}
+    assert 0 < compared.value < 0.1 * 3_000 * 3_000 / 2
