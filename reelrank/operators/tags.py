@@ -20,7 +20,7 @@ def normalized_tags(tags: DataFrame) -> DataFrame:
     return out.where(F.col("tag") != F.lit(""))
 
 
-def _normalized_counts(tags: DataFrame, keys: list[str]) -> DataFrame:
+def normalized_tag_counts(tags: DataFrame, keys: list[str]) -> DataFrame:
     """Rows per ``keys`` and normal form, normalising each distinct raw tag once per key.
 
     Exact raw tags are counted in the JVM first (with partial aggregation), so
@@ -34,7 +34,7 @@ def _normalized_counts(tags: DataFrame, keys: list[str]) -> DataFrame:
 
 def tag_counts(tags: DataFrame) -> DataFrame:
     """Per normal form: rows, distinct users and distinct movies (unknown movies included)."""
-    per_pair = _normalized_counts(tags, ["user_id", "item_id"])
+    per_pair = normalized_tag_counts(tags, ["user_id", "item_id"])
     return per_pair.groupBy("tag").agg(
         F.sum("n").alias("n_rows"),
         F.countDistinct("user_id").alias("n_users"),
@@ -46,7 +46,7 @@ def _ranked_tags(tags: DataFrame, k: int, carry: tuple[str, ...] = ()) -> DataFr
     """Per movie, its ``k`` most used normal forms; ``carry`` columns ride along the key."""
     keys = ["item_id", *carry]
     order = [F.col("n").desc(), F.col("tag").asc()]
-    ranked = top_k_per_group(_normalized_counts(tags, keys), ["item_id"], order, k)
+    ranked = top_k_per_group(normalized_tag_counts(tags, keys), ["item_id"], order, k)
     return ranked.select(*keys, "tag", "n", "rank")
 
 

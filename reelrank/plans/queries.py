@@ -10,9 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.operators import activity, approx, audience, cleaning, enrich, feed, profile, recall, similar, tags
+from reelrank.operators import activity, approx, audience, bursts, cleaning, enrich, feed, joins, profile, recall, search, similar, tags
 from reelrank.plans import jobs, sql_rules
 from reelrank.sources.segments import SegmentTable
 from reelrank.sources.tables import load_tables
@@ -265,6 +266,22 @@ def gated_top_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return recall.gated_list(recall.weekly_top_with_gate(_combined_enriched(spark, folder)))
 
 
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a movie drew unusually many ratings, over the history plus the feed's events."""
+    t = load_tables(spark, folder)
+    combined = feed.combined_ratings(t.ratings, feed.earliest_deliveries(t.feed))
+    return bursts.rating_bursts(joins.known_items(combined, t.movies))
+
+
+def movie_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best movies for each distinct tag, taken as a search text, over titles and tags."""
+    t = load_tables(spark, folder)
+    index = output_folder(spark, "movie_search", folder)
+    search.write_search_index(t.movies, t.tags, index)
+    texts = tags.normalized_tag_counts(t.tags, []).select(F.col("tag").alias("search_text"))
+    return search.search_movies(spark, texts, index).select("search_text", "item_id", "score", "rank")
+
+
 def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched table written partitioned by day to its stage and read back."""
     return jobs.stage_enriched(_enriched(spark, folder), output_folder(spark, "stage_roundtrip", folder))
