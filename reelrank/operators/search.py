@@ -1,8 +1,9 @@
 """Free-text search over the catalogue's titles and tags.
 
 The index holds, for each word, the movies that hold it with the score it gives
-them (BM25), best first, in blocks. A search reads only the blocks that can
-still bring a movie into the result, which is the same as scoring every movie.
+them (BM25), best first, in blocks. A search for a few words reads only the
+blocks that can still bring a movie into the result; a long text reads its
+words' lists whole. Either gives the same result as scoring every movie.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from reelrank.sources.stage import write_stage
 SEARCH_K = 10
 #: Movies in one block of a word's list.
 BLOCK_MOVIES = 128
+#: The bounds rule out few movies for texts of more words than this, so their words' lists are read whole.
+LONG_TEXT = 12
 #: Scores are rounded to this many decimals, so bounds give way by a little more.
 DECIMALS, MARGIN = 9, 1e-8
 
@@ -75,13 +78,15 @@ def search_movies(spark: SparkSession, texts: DataFrame, index_root: str, k: int
     bounded = asked.join(words, "word").select(
         "search_text",
         "word",
+        F.count("*").over(text).alias("n_words"),
         (F.max("kth").over(text) - MARGIN).alias("enough"),
         (F.sum("top").over(text) - F.col("top")).alias("others"),
         F.sum("top").over(text.orderBy("top", "word").rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"),
     )
-    leading = bounded.where("so_far >= enough").select("search_text", "word", (F.col("enough") - F.col("others")).alias("least"))
+    long = bounded.where(F.col("n_words") > LONG_TEXT).join(postings, "word").select("search_text", "item_id", "impact")
+    leading = bounded.where((F.col("n_words") <= LONG_TEXT) & (F.col("so_far") >= F.col("enough"))).select("search_text", "word", (F.col("enough") - F.col("others")).alias("least"))
     read = leading.join(blocks, "word").where("best >= least").drop("best")
     found = read.join(postings, ["word", "block"]).where("impact >= least").select("search_text", "item_id").distinct()
-    scores = found.join(asked, "search_text").join(postings, ["word", "item_id"]).groupBy("search_text", "item_id")
-    scored = scores.agg(F.round(F.sum("impact"), DECIMALS).alias("score"))
+    short = found.join(asked, "search_text").join(postings, ["word", "item_id"]).select("search_text", "item_id", "impact")
+    scored = short.union(long).groupBy("search_text", "item_id").agg(F.round(F.sum("impact"), DECIMALS).alias("score"))
     return top_k_per_group(scored, ["search_text"], score_order("score"), k)
