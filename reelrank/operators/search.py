@@ -73,20 +73,24 @@ def search_movies(spark: SparkSession, texts: DataFrame, index_root: str, k: int
     it even with the greatest impacts of all others.
     """
     postings, blocks, words = (spark.read.parquet(f"{index_root}/{name}") for name in ("postings", "blocks", "words"))
-    asked = texts.select("search_text").distinct().select("search_text", F.explode(F.array_distinct(_words("search_text"))).alias("word"))
-    text = Window.partitionBy("search_text")
-    bounded = asked.join(words, "word").select(
-        "search_text",
+    # Long texts stay out of the joins: their digests stand for them.
+    asked = texts.select("search_text").distinct().withColumn("text", F.unhex(F.sha2("search_text", 256)))
+    held = asked.select("text", F.explode(F.array_distinct(_words("search_text"))).alias("word"))
+    text = Window.partitionBy("text")
+    bounded = held.join(words, "word").select(
+        "text",
         "word",
         F.count("*").over(text).alias("n_words"),
         (F.max("kth").over(text) - MARGIN).alias("enough"),
         (F.sum("top").over(text) - F.col("top")).alias("others"),
         F.sum("top").over(text.orderBy("top", "word").rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"),
     )
-    long = bounded.where(F.col("n_words") > LONG_TEXT).join(postings, "word").select("search_text", "item_id", "impact")
-    leading = bounded.where((F.col("n_words") <= LONG_TEXT) & (F.col("so_far") >= F.col("enough"))).select("search_text", "word", (F.col("enough") - F.col("others")).alias("least"))
+    # A few texts can hold words of very many movies, so their words are spread before the lists are read.
+    bounded = bounded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "text", "word")
+    long = bounded.where(F.col("n_words") > LONG_TEXT).join(postings, "word").select("text", "item_id", "impact")
+    leading = bounded.where((F.col("n_words") <= LONG_TEXT) & (F.col("so_far") >= F.col("enough"))).select("text", "word", (F.col("enough") - F.col("others")).alias("least"))
     read = leading.join(blocks, "word").where("best >= least").drop("best")
-    found = read.join(postings, ["word", "block"]).where("impact >= least").select("search_text", "item_id").distinct()
-    short = found.join(asked, "search_text").join(postings, ["word", "item_id"]).select("search_text", "item_id", "impact")
-    scored = short.union(long).groupBy("search_text", "item_id").agg(F.round(F.sum("impact"), DECIMALS).alias("score"))
-    return top_k_per_group(scored, ["search_text"], score_order("score"), k)
+    found = read.join(postings, ["word", "block"]).where("impact >= least").select("text", "item_id").distinct()
+    short = found.join(held, "text").join(postings, ["word", "item_id"]).select("text", "item_id", "impact")
+    scored = short.union(long).groupBy("text", "item_id").agg(F.round(F.sum("impact"), DECIMALS).alias("score"))
+    return top_k_per_group(scored, ["text"], score_order("score"), k).join(asked, "text").drop("text")
