@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from reelrank import schemas
 from reelrank.functions import epoch_day
-from reelrank.operators import audience, cleaning, enrich, profile, recall, taste
+from reelrank.operators import audience, cleaning, enrich, profile, recall, similar, taste
 from reelrank.operators.ranking import score_order, top_k_per_group
 from reelrank.sources.csv import read_movies_csv, read_ratings_csv, read_tags_csv
 from reelrank.sources.stage import read_stage, write_stage
@@ -183,3 +183,19 @@ def rating_model_job(gated: DataFrame, ratings: DataFrame, movies: DataFrame, ou
     lists = model.predict(audience.user_recall_lists(gated, ratings).drop("rank"))
     write_stage(top_k_per_group(lists, ["user_id"], score_order("predicted"), audience.USER_K), f"{out_root}/user_lists")
     return predicted.select("user_id", "item_id", "rating", "predicted")
+
+
+def personal_recall_job(gated: DataFrame, ratings: DataFrame, movies: DataFrame, out_root: str) -> DataFrame:
+    """Give every user of ``ratings`` a recall list of their own, and return the lists.
+
+    A list starts with unseen movies that are similar to those the user rated,
+    and is filled up from ``gated``. Writes ``similar_movies``, the lists'
+    ``similar`` part and the whole ``user_lists``, replacing earlier ones.
+    """
+    spark = ratings.sparkSession
+    latest = cleaning.latest_rating_per_pair(cleaning.valid_rows(cleaning.tag_rating_reasons(ratings, movies)))
+    write_stage(similar.similar_movies(latest), f"{out_root}/similar_movies")
+    near = audience.unseen_similar(spark.read.parquet(f"{out_root}/similar_movies"), latest, ratings)
+    write_stage(near, f"{out_root}/similar")
+    write_stage(audience.filled_lists(spark.read.parquet(f"{out_root}/similar"), gated, ratings), f"{out_root}/user_lists")
+    return spark.read.parquet(f"{out_root}/user_lists")

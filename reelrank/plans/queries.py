@@ -122,6 +122,12 @@ def rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rating_model_job(quality_gated_top(spark, folder), t.ratings, t.movies, output_folder(spark, "rating_model", folder))
 
 
+def personal_recall_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's list of 20 unseen movies: similar to those they rated, then the gated list's best."""
+    t = load_tables(spark, folder)
+    return jobs.personal_recall_job(quality_gated_top(spark, folder), t.ratings, t.movies, output_folder(spark, "personal_recall", folder))
+
+
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's ten most similar ones by who rated them and how."""
     t = load_tables(spark, folder)
