@@ -20,25 +20,49 @@ from reelrank.llm.textbytes import TextBatch, in_batches
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-#: First and last UTF-8 lead byte of each script's letters.
+#: First and last code points of each script. Letters outside them count as one more script.
 SCRIPTS = {
-    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)],
-    "Greek": [(0xCE, 0xCF)],
-    "Cyrillic": [(0xD0, 0xD4)],
-    "Hebrew": [(0xD6, 0xD7)],
-    "Arabic": [(0xD8, 0xDB)],
-    "Indic or Thai": [(0xE0, 0xE0)],
-    "Kana": [(0xE3, 0xE3)],
-    "Han": [(0xE4, 0xE9)],
-    "Hangul": [(0xEA, 0xED)],
+    "Latin": [(0x41, 0x24F), (0x1E00, 0x1EFF)],
+    "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
+    "Cyrillic": [(0x400, 0x52F)],
+    "Armenian": [(0x530, 0x58F)],
+    "Hebrew": [(0x590, 0x5FF)],
+    "Arabic": [(0x600, 0x6FF), (0x750, 0x77F)],
+    "Devanagari": [(0x900, 0x97F)],
+    "Bengali": [(0x980, 0x9FF)],
+    "Tamil": [(0xB80, 0xBFF)],
+    "Thai": [(0xE00, 0xE7F)],
+    "Georgian": [(0x10A0, 0x10FF), (0x1C90, 0x1CBF)],
+    "Ethiopic": [(0x1200, 0x139F)],
+    "Khmer": [(0x1780, 0x17FF)],
+    "Kana": [(0x3040, 0x30FF)],
+    "Han": [(0x3400, 0x9FFF), (0x20000, 0x323AF)],
+    "Hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
 }
-_SCRIPT = np.zeros(256, np.uint8)
+_LAST_LETTER = 0x323AF
+#: The script number of each code point; 0 if it isn't a letter.
+_SCRIPT = np.fromiter(((len(SCRIPTS) + 1) * chr(point).isalpha() for point in range(_LAST_LETTER + 2)), np.uint8)
 for _number, _ranges in enumerate(SCRIPTS.values(), 1):
     for _low, _high in _ranges:
-        _SCRIPT[_low : _high + 1] = _number
+        _SCRIPT[_low : _high + 1][_SCRIPT[_low : _high + 1] > 0] = _number
 SPANS = "array<struct<first_word:int,last_word:int,lang:string>>"
 
 
+def letter_scripts(batch: TextBatch) -> np.ndarray:
+    """At the first byte of each letter its script's number, elsewhere 0."""
+    data = batch.bytes
+    out = np.where(data < 0x80, _SCRIPT[data], 0).astype(np.uint8)
+    at = np.flatnonzero(data >= 0xC0)
+    point = data[at].astype(np.int32)
+    more = 1 + (point >= 0xE0) + (point >= 0xF0)
+    point &= 0x3F >> more
+    for step in (1, 2, 3):
+        longer = more >= step
+        point[longer] = point[longer] << 6 | data[at[longer] + step] & 0x3F
+    out[at] = _SCRIPT[np.minimum(point, len(_SCRIPT) - 1)]
+    return out
+
+
 def trigram_buckets(batch: TextBatch) -> np.ndarray:
     """The bucket of the three bytes that end at each byte."""
     b = batch.bytes.astype(np.uint32)
@@ -60,14 +84,15 @@ class LanguageModel:
     def label(self, texts: list[str | None], with_spans: bool) -> pd.DataFrame:
         """Main language, its share of the letters, and the spans of each text."""
         langs, shares, spans = [], [], []
-        for part in in_batches(texts, max(1 << 14, (1 << 22) // max(1, len(self.languages)))):
+        for part in in_batches(texts):
             batch = TextBatch(texts[part])
             first, n = batch.first, len(batch.offsets) - 1
-            script = _SCRIPT[batch.bytes]
+            script = letter_scripts(batch)
             letters = np.zeros(0, np.int64)
             path = np.zeros(0, np.int64)
             if len(batch.starts) and self.languages:
-                scores = np.add.reduceat(self.weights[trigram_buckets(batch)], batch.starts)
+                buckets = trigram_buckets(batch)
+                scores = np.column_stack([np.add.reduceat(own[buckets], batch.starts) for own in np.ascontiguousarray(self.weights.T)])
                 kind = np.maximum.reduceat(script, batch.starts)
                 letters = np.add.reduceat((script > 0).astype(np.int64), batch.starts)
                 scores = np.where(self.possible[kind], scores, scores.min(1, keepdims=True) - 2 * self.penalty)
@@ -76,10 +101,10 @@ class LanguageModel:
             doc = np.repeat(np.arange(n), np.diff(first))
             held = np.bincount(doc * len(self.languages) + path, letters, n * len(self.languages)).reshape(n, -1) if len(path) else np.zeros((n, 1))
             top, total = held.argmax(1), held.sum(1)
-            for i, text in enumerate(texts[part]):
-                known = bool(self.languages) and (total[i] > 0 or any(map(str.isalpha, text or "")))
+            for i in range(n):
+                known = total[i] > 0
                 langs.append(self.languages[top[i]] if known else UNKNOWN)
-                shares.append(held[i, top[i]] / total[i] if known and total[i] else 0.0)
+                shares.append(held[i, top[i]] / total[i] if known else 0.0)
                 if with_spans:
                     own = path[first[i] : first[i + 1]] if known else path[:0]
                     cuts = np.flatnonzero(np.diff(own, prepend=-1, append=-1))
@@ -148,7 +173,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 1_000) -> Lang
                     if not len(batch.starts):
                         continue
                     seen = np.bincount(trigram_buckets(batch), minlength=BUCKETS)
-                    kinds = np.bincount(np.maximum.reduceat(_SCRIPT[batch.bytes], batch.starts), minlength=len(SCRIPTS) + 1)
+                    kinds = np.bincount(np.maximum.reduceat(letter_scripts(batch), batch.starts), minlength=len(SCRIPTS) + 2)
                     both = np.concatenate([seen, kinds])
                     used = np.flatnonzero(both)
                     yield pd.DataFrame({"lang": lang, "bucket": used, "n": both[used]})
@@ -156,7 +181,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 1_000) -> Lang
     sample = class_sample(labelled, "lang", counts, per_language).select("lang", "text")
     sums = sample.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sums["lang"].unique())
-    table = np.zeros((BUCKETS + len(SCRIPTS) + 1, len(languages)))
+    table = np.zeros((BUCKETS + len(SCRIPTS) + 2, len(languages)))
     table[sums["bucket"], [languages.index(x) for x in sums["lang"]]] = sums["n"]
     seen, kinds = table[:BUCKETS] + 0.5, table[BUCKETS:]
     possible = kinds >= 0.01 * kinds.sum(0)

@@ -54,6 +54,19 @@ def test_languages_of_odd_rows(spark, languages):
     assert language_id.train_language_model(empty.select("doc_id", "text", "lang")).label(["word", None], True)["lang"].tolist() == ["und", "und"]
 
 
+def test_letters_of_every_script_and_signs_of_none(spark):
+    # Made-up sentences in scripts that the other tests leave out.
+    texts = {"ka": "მდინარე ხიდის ქვეშ მიედინება", "km": "ទន្លេហូរក្រោមស្ពានថ្ម", "am": "ወንዙ ከድልድዩ በታች ይፈሳል", "en": prose("en", 40, 1)}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(list(texts.items()) * 3)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = model.label([*texts.values(), "× ÷", "。、", "٣٤٥", "12 😀"], False)
+    assert found["lang"].tolist() == [*texts, "und", "und", "und", "und"]
+    assert found["share"].tolist() == [1.0] * 4 + [0.0] * 4
+    every = "aZé×жქក中한𠀀😀ª١ "
+    scripts = language_id.letter_scripts(language_id.TextBatch([every]))
+    assert (scripts > 0).sum() == sum(map(str.isalpha, every))
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     # Made-up insults: two whole words and one stem with several endings.
