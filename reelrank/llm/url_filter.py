@@ -50,8 +50,12 @@ def _grams(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_plain", plain).withColumn("_at", at).withColumn("gram", F.expr(f"substring(_plain, _at, {ORDER})")).drop("_plain", "_at")
 
 
-def character_model(judged: DataFrame) -> list[DataFrame]:
-    """Log-likelihood ratios ``gram``, ``ratio`` for each context length, longest first.
+def character_model(judged: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Log-likelihood ratios for each context length, shortest first.
+
+    The first table of each holds ``gram`` and ``ratio``, the second ``context``
+    and ``back``, which adds to the next shorter context's ratio where a
+    character is new after a known context.
 
     ``judged`` holds ``host``, ``path`` and ``verdict`` (``allow`` or
     ``block``). Each order is smoothed with the one below it, by the number of
@@ -61,26 +65,41 @@ def character_model(judged: DataFrame) -> list[DataFrame]:
     seen = stored(_grams(judged).groupBy("gram").agg(*count), "grams")
     below = None
     models = []
+    sides = ("allow", "block")
     for order in range(1, ORDER + 1):
         own = seen.groupBy(F.expr(f"right(gram, {order})").alias("gram")).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
         own = own.withColumn("context", F.expr(f"left(gram, {order - 1})"))
         totals = own.groupBy("context").agg(
-            *[F.sum(c).alias(f"{c}_total") for c in ("allow", "block")], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("allow", "block")]
+            *[F.sum(c).alias(f"{c}_total") for c in sides], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in sides]
         )
+        kinds = {c: F.greatest(f"{c}_kinds", F.lit(1)) for c in sides}
+        kept = {c: kinds[c] / (F.col(f"{c}_total") + kinds[c]) for c in sides}
+        contexts = totals.select("context", F.log(kept["allow"] / kept["block"]).alias("back"))
         own = own.join(totals, "context")
         if below is None:
             own = own.withColumns({"allow_below": F.lit(1 / 128), "block_below": F.lit(1 / 128)})
         else:
             shorter = below.select(F.col("gram").alias("shorter"), F.col("allow_p").alias("allow_below"), F.col("block_p").alias("block_below"))
             own = own.join(shorter, F.expr(f"right(gram, {order - 1})") == F.col("shorter"))
-        for c in ("allow", "block"):
-            kinds = F.greatest(f"{c}_kinds", F.lit(1))
-            own = own.withColumn(f"{c}_p", (F.col(c) + kinds * F.col(f"{c}_below")) / (F.col(f"{c}_total") + kinds))
+        for c in sides:
+            own = own.withColumn(f"{c}_p", (F.col(c) + kinds[c] * F.col(f"{c}_below")) / (F.col(f"{c}_total") + kinds[c]))
         below = stored(own.select("gram", "allow_p", "block_p"), f"order{order}")
-        models.insert(0, below.select("gram", F.log(F.col("allow_p") / F.col("block_p")).alias("ratio")))
+        models.append((below.select("gram", F.log(F.col("allow_p") / F.col("block_p")).alias("ratio")), contexts))
     return models
 
 
+def gram_ratios(grams: DataFrame, models: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The log-likelihood ratio of each distinct ``gram``: its last character's after the others."""
+    ratio = F.lit(0.0)
+    for order, (known, contexts) in enumerate(models, 1):
+        known = bounded_broadcast(known.select(F.col("gram").alias(f"gram{order}"), F.col("ratio").alias(f"ratio{order}")), BROADCAST_GRAMS)
+        contexts = bounded_broadcast(contexts.select(F.col("context").alias(f"context{order}"), F.col("back").alias(f"back{order}")), BROADCAST_GRAMS)
+        grams = grams.join(known, F.expr(f"right(gram, {order})") == F.col(f"gram{order}"), "left")
+        grams = grams.join(contexts, F.expr(f"left(right(gram, {order}), {order - 1})") == F.col(f"context{order}"), "left")
+        ratio = F.coalesce(F.col(f"ratio{order}"), F.coalesce(f"back{order}", F.lit(0.0)) + ratio)
+    return grams.select("gram", ratio.alias("ratio"))
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Judge the ``url`` of every row of ``pages`` (``page_id``, ``url``); other columns are ignored.
 
@@ -99,13 +118,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
     held_out = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
     models = character_model(rows.where(F.col("verdict").isNotNull() & ~held_out))
 
-    scored = _grams(rows)
-    ratio = []
-    for model, order in zip(models, range(ORDER, 0, -1), strict=True):
-        known = bounded_broadcast(model.select(F.col("gram").alias(f"gram{order}"), F.col("ratio").alias(f"ratio{order}")), BROADCAST_GRAMS)
-        scored = scored.join(known, F.expr(f"right(gram, {order})") == F.col(f"gram{order}"), "left")
-        ratio.append(F.col(f"ratio{order}"))
-    score = F.avg(F.coalesce(*ratio, F.lit(0.0))).alias("score")
+    # Each distinct gram is judged once, however many URLs hold it.
+    ratios = stored(gram_ratios(_grams(rows).select("gram").distinct(), models), "ratios")
+    scored = _grams(rows).join(bounded_broadcast(ratios, BROADCAST_GRAMS), "gram", "left")
+    score = F.avg("ratio").alias("score")
     scored = stored(scored.groupBy("row", "page_id", "host", "path", "rule", "verdict").agg(score), "scored")
 
     median = [F.percentile_approx(F.when(F.col("verdict") == says, F.col("score")), 0.5) for says in ("allow", "block")]

@@ -1,13 +1,15 @@
 import hashlib
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm.fingerprints import as_text, chunk_ends, chunk_set, containment, fingerprint_documents, from_text
 from reelrank.llm.neighbours import nearest_neighbours
 from reelrank.llm.queries import URL_RULES
-from reelrank.llm.url_filter import filter_urls
+from reelrank.llm.url_filter import ORDER, character_model, filter_urls, gram_ratios
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -100,3 +102,25 @@ def test_url_rules_and_learned_verdicts(spark):
         ("example.com", "/DE/", None), ("a.net", "", None), ("notorg", "/fr/", None), ("x.org", "/fr/a://b", "org/fr/"),
     ]
     assert filter_urls(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_url_likelihoods_equal_a_slow_computation(spark):
+    rng = random.Random(8)
+    # Made-up hosts of few letters, so that contexts and characters are known to both models, to one or to none.
+    judged = [("".join(rng.choice("abc" if i % 2 else "bcd") for _ in range(6)), "/x", "allow" if i % 2 else "block") for i in range(12)]
+    models = character_model(spark.createDataFrame(judged, "host string, path string, verdict string"))
+
+    def likelihood(says, gram):
+        """Of the last character after the others, smoothed with the next shorter context."""
+        if not gram:
+            return 1 / 128
+        texts = ["^" * (ORDER - 1) + host + path + "$" for host, path, verdict in judged if verdict == says]
+        after = [t[i] for t in texts for i in range(ORDER - 1, len(t)) if t[i + 1 - len(gram) : i] == gram[:-1]]
+        kinds = max(1, len(set(after)))
+        return (after.count(gram[-1]) + kinds * likelihood(says, gram[1:])) / (len(after) + kinds)
+
+    grams = {"".join(rng.choice("abcdz/") for _ in range(ORDER)) for _ in range(300)} | {"^^^a", "^^^z", "c/x$"}
+    got = gram_ratios(spark.createDataFrame([(g,) for g in grams], "gram string"), models).collect()
+    assert len(got) == len(grams)
+    for row in got:
+        assert row.ratio == pytest.approx(math.log(likelihood("allow", row.gram) / likelihood("block", row.gram)), abs=1e-9)
