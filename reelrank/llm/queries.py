@@ -106,7 +106,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = secrets.secret_model(secrets.labelled_words(docs))
     found = secrets.find_secrets(docs, model)
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    counts = [secrets.count_kind(F.col("found"), k).alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
     by_rule = secrets.spans_text(F.filter("found", lambda s: s["kind"] < 3))
     return found.select("doc_id", *counts, F.sha2(by_rule, 256).alias("base_sha256"), secrets.spans_text(F.col("found")).alias("spans"))
 

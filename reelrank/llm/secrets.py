@@ -127,6 +127,11 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     return found.select("doc_id", "found")
 
 
+def count_kind(found: Column, kind: int) -> Column:
+    """How many spans are of a kind, given by its index in ``KINDS``."""
+    return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+
 def spans_text(found: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])

@@ -4,7 +4,7 @@ import random
 import re
 from itertools import permutations
 
-from reelrank.llm import filter_audit, secrets
+from reelrank.llm import filter_audit, queries, secrets
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 RULES = {
@@ -52,6 +52,14 @@ def test_rules_find_what_a_plain_scan_finds_and_random_words_come_on_top(spark):
     assert not any(words for i, words in random_words.items() if i > len(texts) - 40)
 
 
+def test_each_document_counts_its_secrets_by_kind(spark, scratch):
+    low, access = "0123456789abcdef" * 2, "AKIA" + "7" * 12
+    texts = [f"{access} {low} {low}", f"token = {low}", f"{low} {access} secret: abcdefghij", "none", None]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_secrets(spark, scratch).orderBy("doc_id").select("n_assign", "n_access", "n_hex").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 2), (1, 0, 1), (1, 1, 1), (0, 0, 0), (0, 0, 0)]
+
+
 def test_likelihood_ratio_equals_a_slow_sum(spark):
     import math
 
