@@ -11,8 +11,10 @@ from reelrank.plans import jobs
 from tests.rows import T0, movies, ratings
 
 
-def test_heavy_users_are_split_but_every_pair_counts(spark, monkeypatch):
+@pytest.mark.parametrize("block_movies", [3000, 7])
+def test_heavy_users_are_split_but_every_pair_counts(spark, monkeypatch, block_movies):
     monkeypatch.setattr(similar, "USER_PART", 4)
+    monkeypatch.setattr(similar, "BLOCK_MOVIES", block_movies)
     rng = random.Random(3)
     stars = {(u, i): rng.choice([1.0, 2.5, 4.0, 5.0]) for u in range(30) for i in range(25) if u == 0 or rng.random() < 0.2}
     found = {}
