@@ -49,3 +49,13 @@ def test_cold_start_list_counts_undated_ratings_and_repeated_labels(spark):
     history = rows.ratings(spark, [(1, 1, 2.0, None), (1, 2, 4.0, T0), (1, 3, None, T0), (1, 4, 5.0, T0)])
     got = sorted(tuple(r) for r in recall.genre_cold_start_top(enrich.enrich_ratings(history, catalogue)).collect())
     assert got == [("Drama", 1, 2.0, 1), ("War", 1, 4.0, 1), ("War", 2, 4.0, 2), ("War", 3, None, 3)]
+
+
+def test_similar_movies_are_scored_once_for_a_user_and_never_seen_ones(spark):
+    similar = spark.createDataFrame([(1, 3, 0.5), (2, 3, 0.25), (2, 4, 0.5), (1, 2, 0.9)], "item_id long, similar_id long, similarity double")
+    latest = spark.createDataFrame([(7, 1, 4.0), (7, 2, 2.0), (8, 2, 5.0), (9, 6, 5.0)], "user_id long, item_id long, rating double")
+    rated = latest.union(latest).union(spark.createDataFrame([(8, 4, None)], latest.schema))
+    found = audience.unseen_similar(similar, latest, rated)
+    assert sorted(map(tuple, found.collect())) == [(7, 3, 1, 2.5), (7, 4, 2, 1.0), (8, 3, 1, 1.25)]
+    # One exchange deals out the users' rows; pairs of users and offered movies never travel.
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(user_id") == 1
