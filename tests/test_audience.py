@@ -1,5 +1,5 @@
 from reelrank.operators import enrich, recall
-from reelrank.operators.audience import recall_backtest, user_recall_lists
+from reelrank.operators.audience import recall_backtest, unseen_similar, user_recall_lists
 from tests import rows
 from tests.rows import T0
 
@@ -55,7 +55,7 @@ def test_similar_movies_are_scored_once_for_a_user_and_never_seen_ones(spark):
     similar = spark.createDataFrame([(1, 3, 0.5), (2, 3, 0.25), (2, 4, 0.5), (1, 2, 0.9)], "item_id long, similar_id long, similarity double")
     latest = spark.createDataFrame([(7, 1, 4.0), (7, 2, 2.0), (8, 2, 5.0), (9, 6, 5.0)], "user_id long, item_id long, rating double")
     rated = latest.union(latest).union(spark.createDataFrame([(8, 4, None)], latest.schema))
-    found = audience.unseen_similar(similar, latest, rated)
+    found = unseen_similar(similar, latest, rated)
     assert sorted(map(tuple, found.collect())) == [(7, 3, 1, 2.5), (7, 4, 2, 1.0), (8, 3, 1, 1.25)]
     # One exchange deals out the users' rows; pairs of users and offered movies never travel.
-    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(user_id") == 1
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("hashpartitioning(user_id") == 1
