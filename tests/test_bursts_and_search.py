@@ -55,6 +55,8 @@ def words(text):
 def test_search_equals_scoring_every_movie(spark, scratch, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_MOVIES", 3)
     monkeypatch.setattr(search, "LONG_TEXT", 3)
+    for size in ("TEXTS_AT_ONCE", "MOVIES_AT_ONCE", "WORDS_AT_ONCE"):
+        monkeypatch.setattr(search, size, 7)
     rng = random.Random(2)
     pool = [w for i, w in enumerate("river night cold été star war house blue 7 москва moon the".split()) for _ in range(i + 1)]
     catalogue = [(i, " ".join(rng.choices(pool, k=rng.randrange(1, 5))), None) for i in range(150)] + [(150, "...", None)]
