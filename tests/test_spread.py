@@ -13,6 +13,6 @@ def test_history_of_more_rows_is_loaded_by_more_tasks(spark, scratch, monkeypatc
     monkeypatch.setattr(spread, "TASK_ROWS", 10)
     pipeline = FeedPipeline(spark, scratch, movies(spark, [(i, "A", "Drama|War") for i in range(7)]), many_ratings(spark))
     pipeline.prepare()
-    for table in ("history",):
+    for table in ("history", "daily_sums"):
         assert pipeline.tables[table].files() > int(spark.conf.get("spark.sql.shuffle.partitions"))
         assert pipeline.table(table).count() == 200
