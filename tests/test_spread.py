@@ -1,6 +1,7 @@
 """Larger tables are dealt out to more tasks."""
 
 from reelrank.operators import spread
+from reelrank.operators.cleaning import latest_rating_per_pair
 from reelrank.streaming.feed import FeedPipeline
 from tests.rows import DAY, T0, movies, ratings
 
@@ -9,6 +10,13 @@ def many_ratings(spark):
     return ratings(spark, [(u, u % 7, 3.0, T0 + u * DAY) for u in range(200)])
 
 
+def test_latest_ratings_of_more_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 10)
+    latest = latest_rating_per_pair(many_ratings(spark))
+    assert latest.rdd.getNumPartitions() == 20
+    assert latest.count() == 200
+
+
 def test_history_of_more_rows_is_loaded_by_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(spread, "TASK_ROWS", 10)
     pipeline = FeedPipeline(spark, scratch, movies(spark, [(i, "A", "Drama|War") for i in range(7)]), many_ratings(spark))
