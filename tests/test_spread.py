@@ -1,9 +1,10 @@
-"""Larger tables are dealt out to more tasks."""
+"""Larger tables are dealt out to more tasks, and only the columns that must move do."""
 
 from reelrank.operators import spread
 from reelrank.operators.cleaning import latest_rating_per_pair
+from reelrank.plans import jobs
 from reelrank.streaming.feed import FeedPipeline
-from tests.rows import DAY, T0, movies, ratings
+from tests.rows import DAY, T0, movies, ratings, tags
 
 
 def many_ratings(spark):
@@ -24,3 +25,22 @@ def test_history_of_more_rows_is_loaded_by_more_tasks(spark, scratch, monkeypatc
     for table in ("history", "daily_sums"):
         assert pipeline.tables[table].files() > int(spark.conf.get("spark.sql.shuffle.partitions"))
         assert pipeline.table(table).count() == 200
+
+
+def test_profile_job_moves_ratings_before_texts_and_labels_join_them(spark, scratch, monkeypatch):
+    many_ratings(spark).where("user_id < 9").write.parquet(f"{scratch}/ratings")
+    movies(spark, [(1, "A", "Drama|War"), (2, "B", "War")]).write.parquet(f"{scratch}/movies")
+    tags(spark, [(1, 1, "good", T0)]).write.parquet(f"{scratch}/tags")
+    plans, write = {}, jobs.write_stage
+
+    def noting(df, path, *args, **kwargs):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "write_stage", noting)
+    genres = jobs.ratings_profile_job(spark, *(f"{scratch}/{name}" for name in ("ratings", "movies", "tags", "out")))
+    assert {(r.genre, r.n_ratings) for r in genres.collect()} == {("Drama", 2), ("War", 3)}
+    for table in ("enriched", "by_label"):
+        assert 0 < plans[table].index("Join") < plans[table].index("RebalancePartitions")
+    assert plans["by_label"].index("Generate") < plans["by_label"].index("RebalancePartitions")
+    assert spark.read.parquet(f"{scratch}/out/by_label").count() == 5
