@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -66,18 +68,23 @@ def rating_bursts(rated: DataFrame) -> DataFrame:
         "day", "rated", F.row_number().over(ordered).alias("place"), F.sum("rated").over(ordered).alias("total")
     )
     whole = days.agg(F.max("place").alias("n_days"), F.max("total").alias("n_rows"))
-    movies = daily.join(bounded_broadcast(days), "day").groupBy("item_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "total", "rated", "own", "day"))).alias("days"), F.sum("own").alias("n")
+    rows = daily.join(bounded_broadcast(days), "day").select(
+        "item_id", "day", "place", "total", "rated", "own", *(whole.select(c).scalar().alias(c) for c in ("n_days", "n_rows"))
     )
-    movies = movies.select("item_id", "days", "n", *(whole.select(c).scalar().alias(c) for c in ("n_days", "n_rows")))
+
+    # A movie's days come one after the other, so Python holds one movie and one batch of rows at a time.
+    rows = rows.repartition("item_id").sortWithinPartitions("item_id", "place")
+
+    def bursts_of(movie: list[tuple]) -> Iterator[tuple]:
+        item, n_days, n_rows = movie[0][0], *movie[0][6:]
+        days = [row[2:6] for row in movie]
+        for first, last, own, strength in best_bursts(days, sum(day[3] for day in days) / n_rows, math.log(n_days)):
+            yield item, movie[first][1], movie[last][1], own, strength
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for movie in frame.itertuples(index=False):
-                days = [(d["place"], d["total"], d["rated"], d["own"]) for d in movie.days]
-                for first, last, own, strength in best_bursts(days, movie.n / movie.n_rows, math.log(movie.n_days)):
-                    rows.append((movie.item_id, movie.days[first]["day"], movie.days[last]["day"], own, strength))
-            yield pd.DataFrame(rows, columns=["item_id", "start_day", "end_day", "n_ratings", "strength"])
+        lines = chain.from_iterable(zip(*(frame[c].tolist() for c in frame), strict=True) for frame in frames)
+        found = chain.from_iterable(bursts_of(list(movie)) for _, movie in groupby(lines, itemgetter(0)))
+        for some in batched(found, 10_000):
+            yield pd.DataFrame(some, columns=["item_id", "start_day", "end_day", "n_ratings", "strength"])
 
-    return movies.mapInPandas(search, "item_id long, start_day date, end_day date, n_ratings long, strength double")
+    return rows.mapInPandas(search, "item_id long, start_day date, end_day date, n_ratings long, strength double")

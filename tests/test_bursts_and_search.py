@@ -47,6 +47,13 @@ def test_bursts_equal_trying_every_choice(spark):
     assert bursts.rating_bursts(ratings(spark, [])).count() == 0
 
 
+def test_burst_search_takes_single_days_not_whole_movies(spark):
+    found = bursts.rating_bursts(ratings(spark, [(u, 1, 3.0, T0 + u * DAY) for u in range(9)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan
+    assert "collect_list" not in plan
+
+
 def words(text):
     text = unicodedata.normalize("NFC", text).lower()
     return re.findall(r"[^\W_]+", text)
