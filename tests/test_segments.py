@@ -1,12 +1,14 @@
 """Appending and compacting: nothing lost, nothing twice, few files."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 
 from reelrank import schemas
 from reelrank.sources import segments
 from reelrank.sources.segments import SegmentTable
+from reelrank.sources.together import together
 from reelrank.streaming.feed import FeedPipeline
 from tests.rows import DAY, T0, movies, ratings
 
@@ -122,3 +124,8 @@ def test_feed_counts_a_redelivery_with_another_day_once_and_replays_add_nothing(
     assert {r.genre: r.n_ratings for r in pipeline.genre_distribution().collect()} == {"Drama": 3, "War": 1}
     assert {r.item_id: r.week_rating for r in pipeline.weekly_top().collect()} == {1: 12.0, 2: 8.0}
     assert pipeline.merged_ratings().count() == 4
+
+
+def test_batches_of_several_writers_are_all_kept(spark, table):
+    together(*[partial(table.append, rows(spark, batch, 1), batch) for batch in range(12)])
+    assert ids(table) == list(range(12))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reelrank.operators import similar, taste
+from reelrank.operators import similar, spread, taste
 from reelrank.plans import jobs
 from tests.rows import T0, movies, ratings
 
@@ -100,3 +100,9 @@ def test_a_model_without_ratings_predicts_the_middle(spark, scratch):
     model = taste.fit_taste_model(none, scratch)
     asked = spark.createDataFrame([(1, 1)], "user_id long, item_id long")
     assert model.predict(asked).first().predicted == 2.75
+
+
+def test_more_ratings_are_factorised_in_more_blocks(spark, monkeypatch):
+    assert taste.blocks_for(spark.range(200)) == 10
+    monkeypatch.setattr(spread, "TASK_ROWS", 10)
+    assert taste.blocks_for(spark.range(200)) == 20
