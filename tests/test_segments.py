@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from reelrank import schemas
+from reelrank.operators import spread
 from reelrank.sources import segments
 from reelrank.sources.segments import SegmentTable
 from reelrank.sources.together import together
@@ -56,6 +57,16 @@ def test_large_segments_stay_until_much_has_followed(spark, table, monkeypatch):
     assert [(s["first"], s["last"]) for s in table.version().segments] == [(0, 0), (1, 3)]
 
 
+def test_rows_that_take_little_space_are_compacted_by_several_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 1000)
+    for batch in range(2):
+        table.append(rows(spark, 2000 * batch, 2000).coalesce(1), batch)
+    table.compact()
+    assert len(table.version().segments) == 1
+    assert table.files() == 4
+    assert ids(table) == list(range(4000))
+
+
 def test_a_stop_at_any_point_of_compaction_leaves_every_row_once(spark, table, monkeypatch):
     for batch in range(4):
         table.append(rows(spark, 5 * batch), batch)
