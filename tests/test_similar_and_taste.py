@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reelrank.operators import similar, spread, taste
+from reelrank.operators import cleaning, similar, spread, taste
 from reelrank.plans import jobs
 from tests.rows import T0, movies, ratings
 
@@ -89,6 +89,16 @@ def test_model_beats_plain_guesses_and_never_sees_held_out_stars(spark, scratch)
         assert [p for _, p in ranked] == sorted((p for _, p in ranked), reverse=True)
 
 
+def test_each_users_newest_rating_is_found_with_one_exchange(spark):
+    given = [(1, 1, 3.0, T0), (1, 1, 4.0, T0 + 9), (1, 2, 2.0, T0 + 9), (1, 3, 5.0, None), (2, 1, 1.0, T0), (3, 4, 1.0, None), (3, 5, 2.0, None)]
+    history = ratings(spark, given)
+    marked = taste.hold_out_latest(cleaning.latest_rating_per_pair(history, by_user=history))
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.user_id, r.item_id): r.held_out for r in marked.collect()} == {
+        (1, 1): False, (1, 2): True, (1, 3): False, (2, 1): False, (3, 4): False, (3, 5): True,
+    }
+
+
 def test_ids_are_numbered_without_gaps(spark, scratch):
     ids = spark.createDataFrame([(10**12 - 7 * i,) for i in range(500)], "user_id long").repartition(7)
     numbered = taste._numbered(ids.union(ids), "user_id", scratch).collect()
