@@ -89,16 +89,26 @@ def test_model_beats_plain_guesses_and_never_sees_held_out_stars(spark, scratch)
         assert [p for _, p in ranked] == sorted((p for _, p in ranked), reverse=True)
 
 
-def test_each_users_newest_rating_is_found_with_one_exchange(spark):
+def test_each_users_newest_rating_is_found_in_one_window(spark):
     given = [(1, 1, 3.0, T0), (1, 1, 4.0, T0 + 9), (1, 2, 2.0, T0 + 9), (1, 3, 5.0, None), (2, 1, 1.0, T0), (3, 4, 1.0, None), (3, 5, 2.0, None)]
     history = ratings(spark, given)
-    marked = taste.hold_out_latest(cleaning.latest_rating_per_pair(history, by_user=history))
-    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    marked = taste.hold_out_latest(cleaning.latest_rating_per_pair(history))
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
     assert {(r.user_id, r.item_id): r.held_out for r in marked.collect()} == {
         (1, 1): False, (1, 2): True, (1, 3): False, (2, 1): False, (3, 4): False, (3, 5): True,
     }
 
 
+def test_predictions_are_plain_arithmetic(spark):
+    factors = [0.5, -1.0, 0.0, 2.0, 0.25, 0.0, 0.0, 1.0]
+    users = spark.createDataFrame([(1, 0.5, factors), (2, -0.5, None)], "user_id long, bias double, factors array<float>")
+    films = spark.createDataFrame([(1, 0.25, [0.5] * 8)], "item_id long, bias double, factors array<float>")
+    asked = spark.createDataFrame([(1, 1), (2, 1), (1, 9), (3, 9)], "user_id long, item_id long")
+    predicted = taste.TasteModel(2.0, users, films).predict(asked)
+    assert "lambda" not in predicted._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.user_id, r.item_id): r.predicted for r in predicted.collect()} == {(1, 1): 4.125, (2, 1): 1.75, (1, 9): 2.5, (3, 9): 2.0}
+
+
 def test_ids_are_numbered_without_gaps(spark, scratch):
     ids = spark.createDataFrame([(10**12 - 7 * i,) for i in range(500)], "user_id long").repartition(7)
     numbered = taste._numbered(ids.union(ids), "user_id", scratch).collect()
